@@ -108,3 +108,114 @@ def report_column_names(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("file_name").alias("files"),
         (F.min("p0") + 1).cast("int").alias("first_position"),
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The same results written as plain SQL over the input tables, used to test
+# the jobs above.  REPORT_CTE builds the shared steps: trimmed lines, headers
+# and the lines after them, classified as data or rejected.
+
+_TRIM = r"regexp_replace({}, '^[ \t\r]+|[ \t\r]+$', '', 'g')"
+
+
+def sql_trim(expr: str) -> str:
+    """SQL that trims spaces, tabs and carriage returns from both ends."""
+    return _TRIM.format(expr)
+
+
+def sql_field(name: str) -> str:
+    """SQL for the text field a file's header names ``name`` (NULL when absent)."""
+    return f"pieces[list_position(names, '{name}')]"
+
+
+REPORT_CTE = f"""
+raw AS (
+  SELECT 'main' AS feed, file_name, line_no, line FROM daily_reports
+  UNION ALL SELECT 'temperature', file_name, line_no, line FROM temperature_reports
+  UNION ALL SELECT 'humidity_wind', file_name, line_no, line FROM humidity_wind_reports
+),
+lines AS (
+  SELECT feed, file_name, line_no, line, {sql_trim('line')} AS text FROM raw
+),
+nonblank AS (SELECT feed, file_name, line_no, text FROM lines WHERE length(text) > 0),
+hdr AS (
+  SELECT feed, file_name, min(line_no) AS header_line_no, arg_min(text, line_no) AS header_text,
+         count(*) AS header_lines
+  FROM nonblank WHERE starts_with(text, 'Estacao;') GROUP BY feed, file_name
+),
+headers AS (
+  SELECT feed, file_name, header_line_no, header_lines,
+         list_slice(string_split(header_text, ';'), 1, len(string_split(header_text, ';')) - 1) AS tokens
+  FROM hdr
+),
+named AS (
+  SELECT *, list_transform(tokens, lambda x: replace(lower(x), ' ', '_')) AS names FROM headers
+),
+after AS (
+  SELECT n.feed, n.file_name, n.line_no, n.text, string_split(n.text, ';') AS pieces, h.names
+  FROM nonblank n JOIN named h
+    ON n.feed = h.feed AND n.file_name = h.file_name AND n.line_no > h.header_line_no
+),
+classified AS (
+  SELECT *, regexp_full_match({sql_trim('pieces[1]')}, '[+-]?[0-9]+') AS is_data FROM after
+),
+readings AS (
+  SELECT feed, file_name, line_no, CAST({sql_trim('pieces[1]')} AS BIGINT) AS station,
+         {sql_field('data')} AS data, {sql_field('hora')} AS hora,
+         {sql_field('tempmaxima')} AS tempmaxima, {sql_field('tempminima')} AS tempminima,
+         {sql_field('temp_comp_media')} AS temp_comp_media,
+         {sql_field('umidade_relativa_media')} AS umidade_relativa_media,
+         {sql_field('velocidade_do_vento_media')} AS velocidade_do_vento_media
+  FROM classified WHERE is_data
+)
+"""
+
+REPORT_LINES_SQL = f"WITH {REPORT_CTE} SELECT feed, file_name, line_no, text FROM nonblank"
+
+REPORT_HEADERS_SQL = f"WITH {REPORT_CTE} SELECT feed, file_name, header_line_no, tokens, header_lines FROM headers"
+
+REPORT_FIELDS_SQL = f"""WITH {REPORT_CTE},
+ex AS (SELECT feed, file_name, line_no, pieces, names, generate_subscripts(names, 1) AS position FROM after)
+SELECT feed, file_name, line_no, CAST(position AS INTEGER) AS position, names[position] AS column_name,
+       pieces[position] AS value
+FROM ex"""
+
+MAIN_FEED_READINGS_SQL = f"""WITH {REPORT_CTE}
+SELECT file_name, line_no, station, data, hora, tempmaxima, tempminima, temp_comp_media,
+       umidade_relativa_media, velocidade_do_vento_media
+FROM readings WHERE feed = 'main'"""
+
+TEMPERATURE_FEED_READINGS_SQL = f"""WITH {REPORT_CTE}
+SELECT file_name, line_no, station, data, hora, tempmaxima, tempminima, temp_comp_media
+FROM readings WHERE feed = 'temperature'"""
+
+HUMIDITY_WIND_FEED_READINGS_SQL = f"""WITH {REPORT_CTE}
+SELECT file_name, line_no, station, data, hora, umidade_relativa_media, velocidade_do_vento_media
+FROM readings WHERE feed = 'humidity_wind'"""
+
+REJECTED_REPORT_LINES_SQL = f"""WITH {REPORT_CTE}
+SELECT feed, file_name, line_no, text FROM classified WHERE NOT is_data"""
+
+REPORT_FILE_SUMMARY_SQL = f"""WITH {REPORT_CTE},
+files AS (
+  SELECT feed, file_name, count(*) AS total_lines, count(*) FILTER (WHERE length(text) = 0) AS blank_lines
+  FROM lines GROUP BY feed, file_name
+),
+kept AS (
+  SELECT feed, file_name, count(*) FILTER (WHERE is_data) AS data_rows,
+         count(*) FILTER (WHERE NOT is_data) AS rejected_rows
+  FROM classified GROUP BY feed, file_name
+)
+SELECT f.feed, f.file_name, f.total_lines, f.blank_lines, h.header_line_no,
+       CAST(coalesce(h.header_lines, 0) AS BIGINT) AS header_lines,
+       CAST(coalesce(k.data_rows, 0) AS BIGINT) AS data_rows,
+       CAST(coalesce(k.rejected_rows, 0) AS BIGINT) AS rejected_rows
+FROM files f
+LEFT JOIN headers h ON f.feed = h.feed AND f.file_name = h.file_name
+LEFT JOIN kept k ON f.feed = k.feed AND f.file_name = k.file_name"""
+
+REPORT_COLUMN_NAMES_SQL = f"""WITH {REPORT_CTE},
+ex AS (SELECT feed, file_name, names[p] AS column_name, p FROM (
+  SELECT feed, file_name, names, generate_subscripts(names, 1) AS p FROM named))
+SELECT feed, column_name, count(DISTINCT file_name) AS files, CAST(min(p) AS INTEGER) AS first_position
+FROM ex GROUP BY feed, column_name"""
