@@ -199,3 +199,89 @@ def snapshot_year_slice(
 def stored_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The stored snapshot of a folder (written first if needed)."""
     return read_snapshot(ensure_snapshot(spark, folder))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+from thermoload.plans.reports import REPORT_CTE, sql_trim  # noqa: E402
+
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+_DAY_FIRST = r"([0-9]{1,2})[/. -]([0-9]{1,2})[/. -]([0-9]{4}|[0-9]{2})"
+
+
+def sql_measure(expr: str) -> str:
+    """SQL that reads a measure text as a double, NULL unless a plain number."""
+    t = sql_trim(expr)
+    return f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN CAST({t} AS DOUBLE) END"
+
+
+def sql_day_first(e: str) -> str:
+    """SQL that reads day-first date text, NULL when impossible or not a date."""
+    y = f"regexp_extract({e}, '^{_DAY_FIRST}$', 3)"
+    year = (
+        f"CASE WHEN length({y}) = 2 THEN (CASE WHEN CAST({y} AS INTEGER) <= 68 THEN 2000 ELSE 1900 END)"
+        f" + CAST({y} AS INTEGER) ELSE CAST({y} AS INTEGER) END"
+    )
+    m = f"CAST(regexp_extract({e}, '^{_DAY_FIRST}$', 2) AS INTEGER)"
+    d = f"CAST(regexp_extract({e}, '^{_DAY_FIRST}$', 1) AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match({e}, '{_DAY_FIRST}') "
+        f"THEN try_cast(printf('%04d-%02d-%02d', {year}, {m}, {d}) AS DATE) "
+        f"WHEN regexp_full_match({e}, '[0-9]{{8}}') THEN try_cast(printf('%04d-%02d-%02d', "
+        f"CAST(substr({e}, 5, 4) AS INTEGER), CAST(substr({e}, 3, 2) AS INTEGER), "
+        f"CAST(substr({e}, 1, 2) AS INTEGER)) AS DATE) END"
+    )
+
+
+_MEASURE_COLS = "tempmaxima, tempminima, temp_comp_media, umidade_relativa_media, velocidade_do_vento_media"
+
+CLIMATE_CTE = f"""{REPORT_CTE},
+merged AS (
+  SELECT COALESCE(t.station, h.station) AS station, COALESCE(t.data, h.data) AS data,
+         COALESCE(t.hora, h.hora) AS hora, t.tempmaxima, t.tempminima, t.temp_comp_media,
+         h.umidade_relativa_media, h.velocidade_do_vento_media
+  FROM (SELECT * FROM readings WHERE feed = 'temperature') t
+  FULL OUTER JOIN (SELECT * FROM readings WHERE feed = 'humidity_wind') h
+    ON t.station IS NOT DISTINCT FROM h.station AND t.data IS NOT DISTINCT FROM h.data
+   AND t.hora IS NOT DISTINCT FROM h.hora
+),
+stacked AS (
+  SELECT 'main' AS source, station, data, hora, {_MEASURE_COLS} FROM readings WHERE feed = 'main'
+  UNION ALL
+  SELECT 'supplementary' AS source, station, data, hora, {_MEASURE_COLS} FROM merged
+),
+climate AS (
+  SELECT station, data AS date_text, {sql_day_first('data')} AS obs_date,
+         avg({sql_measure('tempmaxima')}) AS t_max, avg({sql_measure('tempminima')}) AS t_min,
+         avg({sql_measure('temp_comp_media')}) AS t_mean,
+         avg({sql_measure('umidade_relativa_media')}) AS humidity,
+         avg({sql_measure('velocidade_do_vento_media')}) AS wind
+  FROM stacked GROUP BY station, data
+),
+subsystem_daily AS (
+  SELECT subsystem, CAST(obs_time AS DATE) AS obs_date, load_gwh FROM subsystem_load
+),
+snapshot AS (
+  SELECT c.station, c.date_text, c.obs_date, c.t_max, c.t_min, c.t_mean, c.humidity, c.wind,
+         r.municipality, r.state, r.subsystem, l.load_gwh
+  FROM climate c
+  LEFT JOIN station_registry r ON c.station = r.station
+  LEFT JOIN subsystem_daily l
+    ON c.obs_date IS NOT DISTINCT FROM l.obs_date AND r.subsystem IS NOT DISTINCT FROM l.subsystem
+)"""
+
+SUPPLEMENTARY_MERGE_SQL = f"WITH {CLIMATE_CTE} SELECT station, data, hora, {_MEASURE_COLS} FROM merged"
+
+STACKED_READINGS_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM stacked"
+
+DAILY_CLIMATE_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM climate"
+
+SUBSYSTEM_DAILY_LOAD_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM subsystem_daily"
+
+CLIMATE_LOAD_SNAPSHOT_SQL = f"WITH {CLIMATE_CTE} SELECT * FROM snapshot"
+
+CITY_EXTRACT_SQL = f"""WITH {CLIMATE_CTE} SELECT * FROM snapshot
+WHERE municipality IN ('RIO DE JANEIRO', 'SÃO PAULO', 'CURITIBA', 'PORTO ALEGRE', 'MANAUS')"""
+
+SNAPSHOT_YEAR_SLICE_SQL = f"""WITH {CLIMATE_CTE} SELECT * FROM snapshot
+WHERE obs_date IS NOT NULL AND year(obs_date) BETWEEN 2010 AND 2015"""

@@ -205,3 +205,102 @@ def state_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("state", "problem")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+from thermoload.plans.climate import CLIMATE_CTE, sql_day_first  # noqa: E402
+from thermoload.plans.reports import sql_trim  # noqa: E402
+
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+MEASURE_PARSE_FAILURES_SQL = f"""WITH {CLIMATE_CTE},
+long AS (
+  SELECT feed, column_name, raw_value FROM (
+    SELECT feed, tempmaxima, tempminima, temp_comp_media, umidade_relativa_media, velocidade_do_vento_media
+    FROM readings
+  ) UNPIVOT (raw_value FOR column_name IN (tempmaxima, tempminima, temp_comp_media, umidade_relativa_media,
+                                           velocidade_do_vento_media))
+  WHERE (feed = 'main')
+     OR (feed = 'temperature' AND column_name IN ('tempmaxima', 'tempminima', 'temp_comp_media'))
+     OR (feed = 'humidity_wind' AND column_name IN ('umidade_relativa_media', 'velocidade_do_vento_media'))
+)
+SELECT feed, column_name, raw_value, count(*) AS rows FROM long
+WHERE raw_value IS NOT NULL AND length({sql_trim('raw_value')}) > 0
+  AND NOT regexp_full_match({sql_trim('raw_value')}, '{_NUMBER}')
+GROUP BY feed, column_name, raw_value"""
+
+DUPLICATE_READINGS_SQL = f"""WITH {CLIMATE_CTE}
+SELECT feed, station, data, hora, count(*) AS rows, count(DISTINCT file_name) AS files,
+       count(DISTINCT {{'a': tempmaxima, 'b': tempminima, 'c': temp_comp_media, 'd': umidade_relativa_media,
+                       'e': velocidade_do_vento_media}}) = 1 AS identical
+FROM readings GROUP BY feed, station, data, hora HAVING count(*) >= 2"""
+
+FEED_OVERLAP_SQL = f"""WITH {CLIMATE_CTE},
+m AS (SELECT station, data, hora, count(*) AS main_rows FROM readings WHERE feed = 'main' GROUP BY ALL),
+s AS (SELECT station, data, hora, count(*) AS supplementary_rows FROM merged GROUP BY ALL),
+t AS (SELECT station, data, hora, count(*) AS temperature_rows FROM readings WHERE feed = 'temperature' GROUP BY ALL),
+h AS (SELECT station, data, hora, count(*) AS humidity_wind_rows FROM readings WHERE feed = 'humidity_wind' GROUP BY ALL)
+SELECT m.station, m.data, m.hora, m.main_rows, s.supplementary_rows,
+       coalesce(t.temperature_rows, 0) AS temperature_rows, coalesce(h.humidity_wind_rows, 0) AS humidity_wind_rows
+FROM m JOIN s ON m.station IS NOT DISTINCT FROM s.station AND m.data IS NOT DISTINCT FROM s.data
+              AND m.hora IS NOT DISTINCT FROM s.hora
+LEFT JOIN t ON m.station IS NOT DISTINCT FROM t.station AND m.data IS NOT DISTINCT FROM t.data
+           AND m.hora IS NOT DISTINCT FROM t.hora
+LEFT JOIN h ON m.station IS NOT DISTINCT FROM h.station AND m.data IS NOT DISTINCT FROM h.data
+           AND m.hora IS NOT DISTINCT FROM h.hora"""
+
+LATE_READINGS_SQL = f"""WITH {CLIMATE_CTE},
+dated AS (SELECT feed, file_name, line_no, station, {sql_day_first('data')} AS obs_date FROM readings),
+w AS (SELECT *, max(obs_date) OVER (PARTITION BY feed, file_name ORDER BY line_no
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM dated)
+SELECT feed, file_name, line_no, station, obs_date, latest_before,
+       CAST(latest_before - obs_date AS INTEGER) AS days_late
+FROM w WHERE obs_date IS NOT NULL AND latest_before > obs_date"""
+
+REGISTRY_CONFLICTS_SQL = """SELECT station, count(*) AS rows,
+  count(DISTINCT {'m': municipality, 's': state, 'b': subsystem}) AS versions
+FROM station_registry GROUP BY station HAVING count(*) >= 2"""
+
+UNMATCHED_STATIONS_SQL = f"""WITH {CLIMATE_CTE}
+SELECT station, count(*) AS station_days, min(obs_date) AS first_date, max(obs_date) AS last_date
+FROM climate WHERE station NOT IN (SELECT station FROM station_registry WHERE station IS NOT NULL)
+GROUP BY station"""
+
+STATION_COVERAGE_SQL = f"""WITH {CLIMATE_CTE},
+g AS (
+  SELECT station, min(obs_date) AS first_date, max(obs_date) AS last_date, count(DISTINCT obs_date) AS days,
+         count(*) AS rows, count(*) FILTER (WHERE t_mean IS NULL) AS missing_t_mean,
+         count(*) FILTER (WHERE humidity IS NULL) AS missing_humidity,
+         count(*) FILTER (WHERE wind IS NULL) AS missing_wind
+  FROM climate WHERE obs_date IS NOT NULL GROUP BY station
+)
+SELECT station, first_date, last_date, CAST(last_date - first_date + 1 AS INTEGER) AS span_days, days, rows,
+       days / (last_date - first_date + 1) AS coverage, missing_t_mean, missing_humidity, missing_wind
+FROM g"""
+
+STATE_DAILY_LOAD_CTE = f"""state_daily AS (
+  SELECT state, obs_date AS date_text, {sql_day_first('obs_date')} AS obs_date, state_mw FROM state_load
+)"""
+
+STATE_DAILY_LOAD_SQL = f"WITH {STATE_DAILY_LOAD_CTE} SELECT * FROM state_daily"
+
+LOAD_KEY_CONFLICTS_SQL = f"""WITH {STATE_DAILY_LOAD_CTE},
+rows_ AS (
+  SELECT 'subsystem' AS sheet, subsystem AS name, CAST(obs_time AS DATE) AS obs_date, load_gwh AS load
+  FROM subsystem_load
+  UNION ALL SELECT 'state', state, obs_date, state_mw FROM state_daily
+)
+SELECT sheet, name, obs_date, count(*) AS rows,
+       count(DISTINCT load) + max(CASE WHEN load IS NULL THEN 1 ELSE 0 END) AS values,
+       min(load) AS min_load, max(load) AS max_load
+FROM rows_ WHERE obs_date IS NOT NULL GROUP BY sheet, name, obs_date HAVING count(*) >= 2"""
+
+STATE_LOAD_ANOMALIES_SQL = f"""WITH {STATE_DAILY_LOAD_CTE},
+p AS (
+  SELECT state, CASE WHEN obs_date IS NULL THEN 'bad_date'
+                     WHEN state_mw IS NULL OR isnan(state_mw) THEN 'missing'
+                     WHEN state_mw = 0 THEN 'zero' WHEN state_mw < 0 THEN 'negative' END AS problem
+  FROM state_daily
+)
+SELECT state, problem, count(*) AS rows FROM p WHERE problem IS NOT NULL GROUP BY state, problem"""
