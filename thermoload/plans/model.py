@@ -273,3 +273,190 @@ def subsystem_load_ewma(spark: SparkSession, folder: str) -> DataFrame:
     specs = [MeanSpec("ewma_995", x, m, 0.995), MeanSpec("ewma_040", x, m, 0.40)]
     out = series_means(load, ["subsystem"], ["obs_date"], month_chunk("obs_date"), specs, position="pos")
     return out.select("subsystem", "obs_date", "load_gwh", "pos", "ewma_995", "ewma_040")
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+# The weighted means are written as the plain definition: a self-join of each
+# station's rows on earlier positions with weight d^(pos_r - pos_j).
+
+from thermoload.plans.climate import CLIMATE_CTE  # noqa: E402
+from thermoload.plans.quality import STATE_DAILY_LOAD_CTE  # noqa: E402
+
+_YEAR_FIRST = r"([0-9]{4})[/. -]([0-9]{1,2})[/. -]([0-9]{1,2})"
+
+
+def sql_year_first(e: str) -> str:
+    """SQL that reads year-first date text, NULL when impossible or not a date."""
+    part = lambda i: f"CAST(regexp_extract({e}, '^{_YEAR_FIRST}$', {i}) AS INTEGER)"
+    return (
+        f"CASE WHEN regexp_full_match({e}, '{_YEAR_FIRST}') "
+        f"THEN try_cast(printf('%04d-%02d-%02d', {part(1)}, {part(2)}, {part(3)}) AS DATE) "
+        f"WHEN regexp_full_match({e}, '[0-9]{{8}}') THEN try_cast(printf('%04d-%02d-%02d', "
+        f"CAST(substr({e}, 1, 4) AS INTEGER), CAST(substr({e}, 5, 2) AS INTEGER), "
+        f"CAST(substr({e}, 7, 2) AS INTEGER)) AS DATE) END"
+    )
+
+
+CALENDAR_CTE = f"""{CLIMATE_CTE},
+{STATE_DAILY_LOAD_CTE},
+years AS (SELECT range AS y FROM range(2000, 2101)),
+recurring AS (
+  SELECT 'national' AS source, CAST(NULL AS VARCHAR) AS state,
+         try_cast(printf('%04d-%02d-%02d', y, month, day) AS DATE) AS obs_date
+  FROM fixed_holidays, years
+  UNION ALL
+  SELECT 'regional', state, try_cast(printf('%04d-%02d-%02d', y, month, day) AS DATE)
+  FROM regional_holidays, years
+),
+national AS (
+  SELECT {sql_year_first('obs_date')} AS obs_date FROM national_holidays
+  UNION SELECT obs_date FROM recurring WHERE source = 'national'
+),
+states AS (SELECT DISTINCT state FROM snapshot UNION SELECT 'RO'),
+nat_by_state AS (
+  SELECT DISTINCT s.state, n.obs_date FROM national n, states s WHERE n.obs_date IS NOT NULL
+),
+calendar AS (
+  SELECT state, obs_date FROM nat_by_state
+  UNION SELECT state, obs_date FROM recurring WHERE source = 'regional' AND obs_date IS NOT NULL
+),
+weekdays AS (
+  SELECT * FROM snapshot WHERE obs_date IS NOT NULL AND year(obs_date) > 2005 AND isodow(obs_date) < 6
+),
+working_all AS (
+  SELECT * FROM weekdays w WHERE NOT EXISTS (
+    SELECT 1 FROM calendar c WHERE c.obs_date = w.obs_date AND c.state IS NOT DISTINCT FROM w.state)
+)"""
+
+
+def effect_cte(municipality: str | None = DEFAULT_MUNICIPALITY) -> str:
+    """CTE chain ending in ``effect`` (and ``effect_own``) for one municipality or all."""
+    cond = "TRUE" if municipality is None else "municipality = '" + municipality.replace("'", "''") + "'"
+    return f"""{CALENDAR_CTE},
+working AS (SELECT * FROM working_all WHERE {cond}),
+joined AS (
+  SELECT w.*, sl.state_mw FROM working w
+  LEFT JOIN state_daily sl ON w.state IS NOT DISTINCT FROM sl.state AND w.obs_date = sl.obs_date
+),
+flagged AS (
+  SELECT *, row_number() OVER () AS rid,
+         dense_rank() OVER (PARTITION BY station ORDER BY obs_date, date_text) AS pos,
+         coalesce(t_mean > 20 AND t_mean < 25, FALSE) AS mild,
+         coalesce(t_mean > 20 AND t_mean < 25, FALSE) AND load_gwh IS NOT NULL AND NOT isnan(load_gwh)
+           AND load_gwh <> 0 AS m_load,
+         coalesce(t_mean > 20 AND t_mean < 25, FALSE) AND state_mw IS NOT NULL AND NOT isnan(state_mw)
+           AND state_mw <> 0 AS m_own,
+         t_mean IS NOT NULL AS m_temp
+  FROM joined
+),
+flags AS (SELECT *, m_load AND state_mw IS NOT NULL AND NOT isnan(state_mw) AS m_state FROM flagged),
+means AS (
+  SELECT a.rid,
+    sum(CASE WHEN b.m_load THEN b.load_gwh * pow(0.995, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_load THEN pow(0.995, a.pos - b.pos) END) AS baseline,
+    sum(CASE WHEN b.m_state THEN b.state_mw * pow(0.995, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_state THEN pow(0.995, a.pos - b.pos) END) AS state_baseline,
+    sum(CASE WHEN b.m_own THEN b.state_mw * pow(0.995, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_own THEN pow(0.995, a.pos - b.pos) END) AS own_state_baseline,
+    sum(CASE WHEN b.m_temp THEN b.t_mean * pow(0.4, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_temp THEN pow(0.4, a.pos - b.pos) END) AS t_ewma,
+    0 AS unused
+  FROM flags a JOIN flags b ON a.station = b.station AND b.pos <= a.pos
+  GROUP BY a.rid
+),
+effect_full AS (
+  SELECT f.*, m.baseline, m.state_baseline, m.own_state_baseline, m.t_ewma,
+         CASE WHEN f.m_load THEN f.load_gwh END AS mild_load,
+         CASE WHEN f.m_own THEN f.state_mw END AS mild_state_load,
+         CASE WHEN m.baseline <> 0 THEN (f.load_gwh - m.baseline) / m.baseline END AS deviation,
+         CASE WHEN m.state_baseline <> 0 THEN (f.state_mw - m.state_baseline) / m.state_baseline END
+           AS state_deviation,
+         CASE WHEN m.own_state_baseline <> 0 THEN (f.state_mw - m.own_state_baseline) / m.own_state_baseline END
+           AS own_state_deviation
+  FROM flags f JOIN means m ON f.rid = m.rid
+),
+effect AS (
+  SELECT station, state, municipality, date_text, obs_date, load_gwh, state_mw, t_max, t_min, t_mean, mild_load,
+         mild_state_load, baseline, state_baseline, t_ewma, deviation, state_deviation
+  FROM effect_full
+),
+wflags AS (
+  SELECT *, row_number() OVER () AS rid,
+         dense_rank() OVER (PARTITION BY station ORDER BY obs_date, date_text) AS pos,
+         coalesce(t_mean > 20 AND t_mean < 25, FALSE) AND load_gwh IS NOT NULL AND NOT isnan(load_gwh)
+           AND load_gwh <> 0 AS m_load,
+         t_mean IS NOT NULL AS m_temp
+  FROM working
+),
+wmeans AS (
+  SELECT a.rid,
+    sum(CASE WHEN b.m_load THEN b.load_gwh * pow(0.995, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_load THEN pow(0.995, a.pos - b.pos) END) AS baseline,
+    sum(CASE WHEN b.m_temp THEN b.t_mean * pow(0.4, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m_temp THEN pow(0.4, a.pos - b.pos) END) AS t_ewma,
+    sum(CASE WHEN b.m_temp THEN b.t_mean END) / sum(CASE WHEN b.m_temp THEN 1 END) AS running_mean,
+    CAST(count(*) FILTER (WHERE b.m_temp) AS BIGINT) AS running_count
+  FROM wflags a JOIN wflags b ON a.station = b.station AND b.pos <= a.pos
+  GROUP BY a.rid
+),
+working_means AS (
+  SELECT f.*, m.baseline, m.t_ewma, m.running_mean, m.running_count,
+         CASE WHEN f.m_load THEN f.load_gwh END AS mild_load,
+         CASE WHEN m.baseline <> 0 THEN (f.load_gwh - m.baseline) / m.baseline END AS deviation
+  FROM wflags f JOIN wmeans m ON f.rid = m.rid
+)"""
+
+
+STATE_LIST_SQL = f"WITH {CALENDAR_CTE} SELECT state FROM states"
+
+RECURRING_HOLIDAYS_SQL = f"WITH {CALENDAR_CTE} SELECT * FROM recurring WHERE obs_date IS NOT NULL"
+
+NATIONAL_HOLIDAYS_BY_STATE_SQL = f"WITH {CALENDAR_CTE} SELECT state, obs_date FROM nat_by_state"
+
+HOLIDAY_CALENDAR_SQL = f"WITH {CALENDAR_CTE} SELECT state, obs_date FROM calendar"
+
+WORKING_DAYS_SQL = f"WITH {CALENDAR_CTE} SELECT * FROM working_all WHERE municipality = 'RIO DE JANEIRO'"
+
+HOLIDAY_EXCLUSIONS_SQL = f"""WITH {CALENDAR_CTE}
+SELECT state, obs_date, count(*) AS rows, count(DISTINCT station) AS stations
+FROM weekdays w WHERE EXISTS (
+  SELECT 1 FROM calendar c WHERE c.obs_date = w.obs_date AND c.state IS NOT DISTINCT FROM w.state)
+GROUP BY state, obs_date"""
+
+TEMPERATURE_EFFECT_SQL = f"WITH {effect_cte()} SELECT * FROM effect"
+
+MILD_LOAD_BASELINE_SQL = f"""WITH {effect_cte()}
+SELECT station, date_text, obs_date, t_mean, load_gwh, mild_load, baseline, deviation FROM working_means"""
+
+STATE_LOAD_BASELINE_SQL = f"""WITH {effect_cte()}
+SELECT station, state, date_text, obs_date, t_mean, state_mw, state_baseline, state_deviation,
+       own_state_baseline, own_state_deviation
+FROM effect_full"""
+
+TEMPERATURE_PERSISTENCE_SQL = f"""WITH {effect_cte()}
+SELECT station, date_text, obs_date, t_mean, t_ewma FROM working_means"""
+
+SERIES_POSITIONS_SQL = f"""WITH {effect_cte()}
+SELECT station, date_text, obs_date, CAST(pos AS BIGINT) AS pos, pos * ln(1 / 0.995) AS log_weight_load,
+       pos * ln(1 / 0.4) AS log_weight_temp
+FROM working_means"""
+
+RUNNING_MEAN_TEMPERATURE_SQL = f"""WITH {effect_cte()}
+SELECT station, date_text, obs_date, t_mean, running_mean, running_count FROM working_means"""
+
+SUBSYSTEM_LOAD_EWMA_SQL = """WITH s AS (
+  SELECT subsystem, CAST(obs_time AS DATE) AS obs_date, load_gwh, row_number() OVER () AS rid,
+         dense_rank() OVER (PARTITION BY subsystem ORDER BY CAST(obs_time AS DATE)) AS pos,
+         load_gwh IS NOT NULL AND NOT isnan(load_gwh) AND load_gwh <> 0 AS m
+  FROM subsystem_load
+),
+means AS (
+  SELECT a.rid,
+    sum(CASE WHEN b.m THEN b.load_gwh * pow(0.995, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m THEN pow(0.995, a.pos - b.pos) END) AS ewma_995,
+    sum(CASE WHEN b.m THEN b.load_gwh * pow(0.4, a.pos - b.pos) END)
+      / sum(CASE WHEN b.m THEN pow(0.4, a.pos - b.pos) END) AS ewma_040
+  FROM s a JOIN s b ON a.subsystem = b.subsystem AND b.pos <= a.pos GROUP BY a.rid
+)
+SELECT s.subsystem, s.obs_date, s.load_gwh, CAST(s.pos AS BIGINT) AS pos, m.ewma_995, m.ewma_040
+FROM s JOIN means m ON s.rid = m.rid"""
