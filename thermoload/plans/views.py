@@ -261,3 +261,98 @@ def station_series_gaps(spark: SparkSession, folder: str, min_days: int = 7) ->
         (F.datediff("after", "before") - 1).cast("int").alias("gap_days"),
     )
     return gaps.where(F.col("gap_days") >= min_days)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+from thermoload.plans.model import effect_cte  # noqa: E402
+
+_SEASON = (
+    "CASE WHEN month(obs_date) IN (1, 2, 3) THEN 'Verão' WHEN month(obs_date) IN (6, 8, 9) THEN 'Inverno' "
+    "ELSE 'Outono/Primavera' END"
+)
+
+LOAD_VS_BASELINE_SQL = f"""WITH {effect_cte()}
+SELECT station, municipality, date_text, obs_date,
+       CASE WHEN state_mw < 0 THEN NULL ELSE state_mw END AS state_mw,
+       CASE WHEN state_baseline < 0 THEN NULL ELSE state_baseline END AS state_baseline,
+       t_mean, t_mean - 23 AS temp_offset
+FROM effect WHERE year(obs_date) >= 2010"""
+
+DEVIATION_VS_TEMPERATURE_SQL = f"""WITH {effect_cte()}
+SELECT station, obs_date, t_mean AS x, state_deviation AS y, {_SEASON} AS season
+FROM effect WHERE year(obs_date) >= 2010 AND t_mean IS NOT NULL AND state_deviation IS NOT NULL"""
+
+DEVIATION_VS_PERSISTENCE_SQL = f"""WITH {effect_cte()}
+SELECT station, obs_date, t_ewma AS x, state_deviation AS y, {_SEASON} AS season
+FROM effect WHERE year(obs_date) >= 2010 AND t_ewma IS NOT NULL AND state_deviation IS NOT NULL"""
+
+TEMPERATURE_TRACE_SQL = f"""WITH {effect_cte()}
+SELECT station, obs_date, t_mean, t_ewma FROM effect WHERE year(obs_date) = 2016"""
+
+MUNICIPALITY_LIST_SQL = f"""WITH {effect_cte(None)},
+names AS (SELECT DISTINCT municipality FROM working WHERE municipality IS NOT NULL)
+SELECT row_number() OVER (ORDER BY municipality) AS position, municipality FROM names"""
+
+SEASONAL_DEVIATION_SUMMARY_SQL = f"""WITH {effect_cte(None)}
+SELECT municipality, CAST(year(obs_date) AS INTEGER) AS year, {_SEASON} AS season, count(*) AS rows,
+       avg(state_deviation) AS mean_state_deviation, avg(t_mean) AS mean_t_mean
+FROM effect WHERE year(obs_date) >= 2010 GROUP BY ALL"""
+
+TEMPERATURE_BAND_DEVIATION_SQL = f"""WITH {effect_cte(None)}
+SELECT municipality, CAST(floor(t_mean) AS INTEGER) AS band, count(*) AS rows,
+       avg(deviation) AS mean_deviation, avg(state_deviation) AS mean_state_deviation
+FROM effect WHERE year(obs_date) >= 2010 AND t_mean IS NOT NULL GROUP BY ALL"""
+
+TEMPERATURE_LOAD_CORRELATION_SQL = f"""WITH {effect_cte(None)}
+SELECT municipality, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(t_mean) > 0 AND var_pop(state_deviation) > 0
+            THEN corr(t_mean, state_deviation) END AS correlation
+FROM effect WHERE year(obs_date) >= 2010 AND t_mean IS NOT NULL AND state_deviation IS NOT NULL
+GROUP BY ALL"""
+
+EFFECT_YEARLY_SUMMARY_SQL = f"""WITH {effect_cte(None)}
+SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS rows, count(mild_load) AS mild_rows,
+       avg(deviation) AS mean_deviation, avg(state_deviation) AS mean_state_deviation, avg(t_mean) AS mean_t_mean
+FROM effect GROUP BY ALL"""
+
+HOT_DAY_EXCESS_LOAD_SQL = f"""WITH {effect_cte(None)}
+SELECT state, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS hot_rows,
+       sum(state_mw - state_baseline) AS excess_mw, avg(state_deviation) AS mean_state_deviation
+FROM effect WHERE t_mean >= 25 GROUP BY ALL"""
+
+_DATED = "snapshot WHERE obs_date IS NOT NULL"
+
+MILD_DAY_SHARE_SQL = f"""WITH {effect_cte(None)}
+SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS days,
+       count(*) FILTER (WHERE t_mean > 20 AND t_mean < 25) AS mild_days,
+       count(*) FILTER (WHERE t_mean >= 25) AS hot_days, count(*) FILTER (WHERE t_mean <= 20) AS cold_days,
+       count(*) FILTER (WHERE t_mean IS NULL) AS no_temp_days
+FROM {_DATED} GROUP BY ALL"""
+
+MONTHLY_CLIMATE_NORMALS_SQL = f"""WITH {effect_cte(None)}
+SELECT state, municipality, CAST(month(obs_date) AS INTEGER) AS month, count(*) AS station_days,
+       count(DISTINCT station) AS stations, avg(t_max) AS t_max, avg(t_min) AS t_min, avg(t_mean) AS t_mean,
+       avg(humidity) AS humidity, avg(wind) AS wind
+FROM {_DATED} GROUP BY ALL"""
+
+EXTREME_TEMPERATURE_DAYS_SQL = f"""WITH {effect_cte(None)},
+t AS (SELECT DISTINCT state, station, obs_date, date_text, t_max FROM {_DATED} AND t_max IS NOT NULL),
+r AS (SELECT *, CAST(year(obs_date) AS INTEGER) AS year,
+             row_number() OVER (PARTITION BY state, year(obs_date)
+                                ORDER BY t_max DESC, station, obs_date, date_text) AS rank FROM t)
+SELECT state, year, CAST(rank AS INTEGER) AS rank, station, obs_date, date_text, t_max FROM r WHERE rank <= 3"""
+
+STATE_DAILY_TEMPERATURE_SQL = f"""WITH {effect_cte(None)},
+temp AS (SELECT state, obs_date, count(DISTINCT station) AS stations, avg(t_mean) AS t_mean
+         FROM {_DATED} AND t_mean IS NOT NULL GROUP BY ALL),
+load AS (SELECT state, obs_date, avg(state_mw) AS state_mw, count(*) AS load_rows
+         FROM state_daily WHERE obs_date IS NOT NULL GROUP BY ALL)
+SELECT t.state, t.obs_date, t.stations, t.t_mean, l.state_mw, coalesce(l.load_rows, 0) AS load_rows
+FROM temp t LEFT JOIN load l ON t.state IS NOT DISTINCT FROM l.state AND t.obs_date = l.obs_date"""
+
+STATION_SERIES_GAPS_SQL = f"""WITH {effect_cte(None)},
+d AS (SELECT DISTINCT station, obs_date FROM climate WHERE obs_date IS NOT NULL),
+n AS (SELECT station, obs_date, lead(obs_date) OVER (PARTITION BY station ORDER BY obs_date) AS nxt FROM d)
+SELECT station, obs_date + 1 AS gap_start, nxt - 1 AS gap_end, CAST(nxt - obs_date - 1 AS INTEGER) AS gap_days
+FROM n WHERE nxt IS NOT NULL AND nxt - obs_date - 1 >= 7"""
