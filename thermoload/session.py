@@ -35,3 +35,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, work_dir: str | N
     spark.sparkContext.setCheckpointDir(work_dir)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs with pandas functions (curves, workbook decoding, stateful streams)
+    call this.  Where the package is installed on every executor it is a
+    harmless extra; otherwise it ships a zip of the package the way
+    ``--py-files`` does.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="thermoload-pkg-")
+    path = os.path.join(folder, "thermoload.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("thermoload", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))
