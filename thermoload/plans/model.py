@@ -425,6 +425,8 @@ GROUP BY state, obs_date"""
 
 TEMPERATURE_EFFECT_SQL = f"WITH {effect_cte()} SELECT * FROM effect"
 
+ALL_MUNICIPALITIES_EFFECT_SQL = f"WITH {effect_cte(None)} SELECT * FROM effect"
+
 MILD_LOAD_BASELINE_SQL = f"""WITH {effect_cte()}
 SELECT station, date_text, obs_date, t_mean, load_gwh, mild_load, baseline, deviation FROM working_means"""
 
