@@ -295,8 +295,11 @@ def _grid(xmin: float, xmax: float, points_n: int = GRID_POINTS) -> np.ndarray:
     return xmin + np.arange(points_n) * (xmax - xmin) / (points_n - 1)
 
 
-def _band(fit, se, df, level=LEVEL):
-    t = t_quantile(0.5 + level / 2, df) if df > 0 else float("nan")
+def _t_value(df, level=LEVEL) -> float:
+    return t_quantile(0.5 + level / 2, df) if df > 0 else float("nan")
+
+
+def _band(fit, se, t):
     return fit - t * se, fit + t * se
 
 
@@ -327,7 +330,7 @@ def spline_rows(keyvals, stats, knots, xmin, xmax, n, m, points_n=GRID_POINTS):
     V = Minv @ XtX @ Minv
     sigma = math.sqrt(rss / (n - edf)) if n - edf > 0 else float("nan")
     se = sigma * np.sqrt(np.maximum(np.einsum("ij,jk,ik->i", Bg, V, Bg), 0.0))
-    lo, hi = _band(fit, se, n - edf)
+    lo, hi = _band(fit, se, _t_value(n - edf))
     return [(*keyvals, k + 1, float(grid[k]), float(fit[k]), _f(se[k]), _f(lo[k]), _f(hi[k]), "spline", n, edf)
             for k in range(len(grid))]
 
@@ -337,30 +340,40 @@ def _f(v):
     return v if math.isfinite(v) else None
 
 
-def loess_smoother(x: np.ndarray, at: np.ndarray, span: float = SPAN) -> tuple[np.ndarray, np.ndarray]:
-    """LOESS weight rows l(g) for each evaluation point (fit = l @ y) and a validity mask."""
+def loess_smoother(x: np.ndarray, at: np.ndarray, span: float = SPAN,
+                   block: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """LOESS weight rows l(g) for each evaluation point (fit = l @ y) and a validity mask.
+
+    Evaluation points are processed in blocks with batched 3x3 solves.
+    """
     n = len(x)
     q = int(math.floor(span * n))
     L = np.full((len(at), n), np.nan)
     ok = np.zeros(len(at), dtype=bool)
     if n < 3 or q < 1:
         return L, ok
-    for i, g in enumerate(at):
-        d = np.abs(x - g)
-        h = np.partition(d, q - 1)[q - 1]
-        if h <= 0:
-            continue
-        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0.0)
-        u = x - g
-        X = np.column_stack([np.ones(n), u, u * u])
-        XtW = X.T * w
-        A = XtW @ X
-        s0, s2, s4 = A[0, 0], A[1, 1], A[2, 2]
+    for start in range(0, len(at), block):
+        g = at[start:start + block]
+        u = x[None, :] - g[:, None]
+        d = np.abs(u)
+        h = np.partition(d, q - 1, axis=1)[:, q - 1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = d / h[:, None]
+        w = np.where((h[:, None] > 0) & (d < h[:, None]), (1 - r**3) ** 3, 0.0)
+        s = [np.sum(w * u**p, axis=1) for p in range(5)]
+        A = np.stack([np.stack([s[0], s[1], s[2]], -1), np.stack([s[1], s[2], s[3]], -1),
+                      np.stack([s[2], s[3], s[4]], -1)], -2)
+        scale = s[0] * s[2] * s[4]
         det = np.linalg.det(A)
-        if s0 * s2 * s4 <= 0 or abs(det) <= 1e-10 * abs(s0 * s2 * s4):
+        good = (h > 0) & (scale > 0) & (np.abs(det) > 1e-10 * np.abs(scale))
+        if not good.any():
             continue
-        L[i] = np.linalg.solve(A, XtW)[0]
-        ok[i] = True
+        Ainv = np.linalg.inv(np.where(good[:, None, None], A, np.eye(3)))
+        c = Ainv[:, 0, :]
+        rows = (c[:, 0:1] + c[:, 1:2] * u + c[:, 2:3] * u * u) * w
+        idx = np.arange(start, start + len(g))[good]
+        L[idx] = rows[good]
+        ok[idx] = True
     return L, ok
 
 
@@ -375,6 +388,7 @@ def loess_rows(keyvals, x, y, points_n=GRID_POINTS, span=SPAN):
     if edf is not None and n - edf > 0:
         resid = y - Lp @ y
         sigma = math.sqrt(float(resid @ resid) / (n - edf))
+    t = _t_value(n - edf) if sigma is not None else float("nan")
     rows = []
     for k in range(points_n):
         if not okg[k]:
@@ -385,7 +399,7 @@ def loess_rows(keyvals, x, y, points_n=GRID_POINTS, span=SPAN):
             rows.append((*keyvals, k + 1, float(grid[k]), fit, None, None, None, "loess", n, edf))
             continue
         se = sigma * math.sqrt(float(Lg[k] @ Lg[k]))
-        lo, hi = _band(fit, se, n - edf)
+        lo, hi = _band(fit, se, t)
         rows.append((*keyvals, k + 1, float(grid[k]), fit, _f(se), _f(lo), _f(hi), "loess", n, edf))
     return rows
 
@@ -411,7 +425,10 @@ def response_curve(points: DataFrame, keys: Sequence[str], x: str = "x", y: str
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
     small_pts = pts.join(maybe_broadcast(small_keys, GRID_BROADCAST_ROWS), keys, "left_semi")
-    small = small_pts.groupBy(*keys).applyInPandas(loess_group, schema)
+    # The work per group is CPU-bound and the data small, so spread the groups
+    # over all task slots instead of letting adaptive execution merge them.
+    slots = max(1, 2 * points.sparkSession.sparkContext.defaultParallelism)
+    small = small_pts.repartition(slots, *keys).groupBy(*keys).applyInPandas(loess_group, schema)
 
     large_pts = pts.join(maybe_broadcast(large.select(*keys), GRID_BROADCAST_ROWS), keys, "left_semi")
     knots = spline_knots(large_pts, keys)

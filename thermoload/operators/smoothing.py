@@ -30,6 +30,9 @@ to be sorted in one task:
 3. The carried sums are joined back on (key, chunk), which reuses the rows'
    partitioning, and each row divides its running sums, so only the
    (key, chunk) exchange moves full rows.
+
+The rows with their running sums are checkpointed once (eagerly), since
+both the totals and the final join read them.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.storage import work_root
+
 # Positions per sub-chunk: keeps d^-63 <= 1e25 for d >= 0.4.
 SUB_CHUNK = 64
 # Block size when there is no decay (d = 1): every chunk is in block 0.
@@ -111,6 +116,11 @@ def series_means(
     for i in range(len(specs)):
         rows = rows.withColumn(f"__runa{i}", F.sum(f"__wx{i}").over(w_run))
         rows = rows.withColumn(f"__runw{i}", F.sum(f"__wt{i}").over(w_run))
+    # The rows feed both the sub-chunk totals and the final join; a reliable
+    # checkpoint (in the session's checkpoint folder) computes them once and
+    # keeps their (key, chunk) partitioning for the join.
+    work_root(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
 
     # 2. Sub-chunk totals (same partitioning, no exchange) and carried history.
     totals = rows.groupBy(*keys, "__chunk", "__sub").agg(

@@ -26,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, work_dir: str | N
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config("spark.driver.memory", "8g")
     )
     if work_dir is None:
