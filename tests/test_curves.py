@@ -66,3 +66,13 @@ def test_spline_needs_ten_distinct_values(spark):
 def test_loess_null_for_tiny_groups(spark):
     out = C.loess_curve(_points(spark, [1.0, 2.0], [1.0, 2.0]), []).toPandas()
     assert out["fit"].isna().all() and (out["n"] == 2).all()
+
+
+def test_bracketed_bandwidth_matches_exact_ranking(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.uniform(12, 34, 1500), 1)  # many ties
+    y = 0.002 * (x - 22) ** 2 + rng.normal(0, 0.01, 1500)
+    exact = C.loess_curve(_points(spark, x, y), []).orderBy("k").toPandas()
+    monkeypatch.setattr(C, "EXACT_RANK_LIMIT", 100)
+    bracketed = C.loess_curve(_points(spark, x, y), []).orderBy("k").toPandas()
+    np.testing.assert_allclose(bracketed["fit"], exact["fit"], rtol=1e-12)

@@ -81,6 +81,58 @@ def _solve_quadratic_intercept(m: dict[str, F.Column]) -> tuple[F.Column, F.Colu
     return F.when(~singular, num / det), singular
 
 
+# Groups up to this size rank distances exactly in one window per grid point;
+# larger ones first bracket the wanted rank with approximate quantiles.
+EXACT_RANK_LIMIT = 100_000
+_RANK_ACCURACY = 1_000_000
+
+
+def _exact_bandwidth(pairs: DataFrame, keys: list[str], span: float) -> DataFrame:
+    q = F.floor(F.lit(span) * F.col("n"))
+    w_rank = Window.partitionBy(*keys, "k").orderBy("d")
+    ranked = pairs.withColumn("__r", F.row_number().over(w_rank))
+    return ranked.where(F.col("__r") == q).select(*keys, "k", F.col("d").alias("h"))
+
+
+def bandwidths(pairs: DataFrame, keys: list[str], span: float = SPAN) -> DataFrame:
+    """The q-th smallest distance d per (group, k), q = floor(span * n), exactly.
+
+    Small groups rank their distances in a window.  Large groups bracket the
+    rank with two approximate quantiles (rank error at most n / 1e6), count
+    the distances below the bracket, and rank only the few inside it, so no
+    task sorts a whole large group.  Cells whose bracket misses the rank fall
+    back to the exact window.
+    """
+    small = pairs.where(F.col("n") <= EXACT_RANK_LIMIT)
+    large = pairs.where(F.col("n") > EXACT_RANK_LIMIT)
+    exact = _exact_bandwidth(small, keys, span)
+    slack = 2.0 / _RANK_ACCURACY + 1.0 / EXACT_RANK_LIMIT
+    bracket = large.groupBy(*keys, "k").agg(
+        F.first("n").alias("n"),
+        F.percentile_approx("d", [max(0.0, span - slack), min(1.0, span + slack)], _RANK_ACCURACY).alias("b"),
+    ).select(*keys, "k", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    bracket = maybe_broadcast(bracket, GRID_BROADCAST_ROWS)
+    tagged = large.drop("n").join(bracket, [*keys, "k"], "inner")
+    counts = tagged.groupBy(*keys, "k").agg(
+        F.first("n").alias("n"),
+        F.count(F.when(F.col("d") < F.col("lo"), 1)).alias("below"),
+        F.count(F.when(F.col("d") <= F.col("hi"), 1)).alias("upto"),
+    )
+    q = F.floor(F.lit(span) * F.col("n"))
+    counts = counts.withColumn("need", q - F.col("below")).withColumn(
+        "ok", (F.col("need") >= 1) & (q <= F.col("upto"))
+    )
+    counts = maybe_broadcast(counts, GRID_BROADCAST_ROWS)
+    inside = tagged.where((F.col("d") >= F.col("lo")) & (F.col("d") <= F.col("hi"))).join(
+        counts.where("ok").select(*keys, "k", "need"), [*keys, "k"], "inner"
+    )
+    w_rank = Window.partitionBy(*keys, "k").orderBy("d")
+    picked = inside.withColumn("__r", F.row_number().over(w_rank)).where(F.col("__r") == F.col("need"))
+    refined = picked.select(*keys, "k", F.col("d").alias("h"))
+    missed = large.join(counts.where(~F.col("ok")).select(*keys, "k"), [*keys, "k"], "left_semi")
+    return exact.unionByName(refined).unionByName(_exact_bandwidth(missed, keys, span))
+
+
 def loess_curve(points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y", span: float = SPAN,
                 points_n: int = GRID_POINTS) -> DataFrame:
     """LOESS fit on the grid: one row per (group, k) with x, fit and n.
@@ -93,10 +145,7 @@ def loess_curve(points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "
     grid = curve_grid(pts, keys, points_n)
     g = maybe_broadcast(grid.select(*keys, "k", "g", "n"), GRID_BROADCAST_ROWS)
     pairs = pts.join(g, keys, "inner").withColumn("d", F.abs(F.col("x") - F.col("g")))
-    q = F.floor(F.lit(span) * F.col("n"))
-    w_rank = Window.partitionBy(*keys, "k").orderBy("d")
-    ranked = pairs.withColumn("__r", F.row_number().over(w_rank))
-    h = ranked.where(F.col("__r") == q).select(*keys, "k", F.col("d").alias("h"))
+    h = bandwidths(pairs, keys, span)
     weighted = pairs.join(h, [*keys, "k"], "left")
     ratio = F.col("d") / F.col("h")
     w = F.when((F.col("h") > 0) & (F.col("d") < F.col("h")), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(0.0)

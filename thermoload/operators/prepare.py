@@ -138,11 +138,17 @@ def list_municipalities(df: DataFrame, column: str = "municipality") -> DataFram
     """Sorted distinct non-missing municipalities, numbered from 1.
 
     Strings sort by their UTF-8 bytes, which Spark's binary collation gives.
-    The list is numbered with a global window over the distinct values,
-    which the registry keeps small.
+    Positions come from the chunked ranking of
+    :func:`thermoload.operators.smoothing.series_means`, chunked by the first
+    two characters, so no single task sorts the whole list.
     """
-    from pyspark.sql import Window
+    from thermoload.operators.smoothing import series_means
 
-    names = df.select(F.col(column).alias("municipality")).where(F.col("municipality").isNotNull()).distinct()
-    w = Window.orderBy("municipality")
-    return names.select(F.row_number().over(w).cast("long").alias("position"), "municipality")
+    names = (
+        df.select(F.col(column).alias("municipality"))
+        .where(F.col("municipality").isNotNull())
+        .distinct()
+        .withColumn("__all", F.lit(0))
+    )
+    ranked = series_means(names, ["__all"], ["municipality"], F.substring("municipality", 1, 2), [], position="position")
+    return ranked.select("position", "municipality")

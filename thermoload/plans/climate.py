@@ -196,9 +196,13 @@ def snapshot_year_slice(
     return read_snapshot(ensure_snapshot(spark, folder), first_year, last_year, all_rows=False)
 
 
-def stored_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored snapshot of a folder (written first if needed)."""
-    return read_snapshot(ensure_snapshot(spark, folder))
+def stored_snapshot(spark: SparkSession, folder: str, first_year: int | None = None) -> DataFrame:
+    """The stored snapshot of a folder (written first if needed).
+
+    With ``first_year`` only dated rows from that year on are read, and only
+    their year folders are listed.
+    """
+    return read_snapshot(ensure_snapshot(spark, folder), first_year, None, all_rows=first_year is None)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------

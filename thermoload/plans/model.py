@@ -112,12 +112,13 @@ def select_working_days(snapshot: DataFrame, national: DataFrame, fixed: DataFra
 def working_days(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY) -> DataFrame:
     """Working station-days of one municipality (None: all)."""
     national, fixed, regional = _holiday_sheets(spark, folder)
-    return select_working_days(stored_snapshot(spark, folder), national, fixed, regional, municipality)
+    snapshot = stored_snapshot(spark, folder, first_year=WD.FIRST_MODEL_YEAR)
+    return select_working_days(snapshot, national, fixed, regional, municipality)
 
 
 def holiday_exclusions(spark: SparkSession, folder: str) -> DataFrame:
     """Modelled weekday rows that the calendar removes, counted per state and date."""
-    days = WD.modelled_weekdays(stored_snapshot(spark, folder), WD.FIRST_MODEL_YEAR, None)
+    days = WD.modelled_weekdays(stored_snapshot(spark, folder, WD.FIRST_MODEL_YEAR), WD.FIRST_MODEL_YEAR, None)
     cal = holiday_calendar(spark, folder)
     from thermoload.operators.joins import lookup_join
 
