@@ -53,6 +53,21 @@ def filter_members(df: DataFrame, column: str, values: Sequence[str] | None) ->
     return df.where(F.col(column).isin(list(values)))
 
 
+def filter_years(df: DataFrame, date: str = "obs_date", first: int | None = None,
+                 last: int | None = None) -> DataFrame:
+    """Keep rows whose date lies in an inclusive year range (a prunable date range)."""
+    from thermoload.functions.calendar import year_between
+
+    return df.where(year_between(date, first, last))
+
+
+def filter_weekdays(df: DataFrame, date: str = "obs_date") -> DataFrame:
+    """Keep Monday to Friday."""
+    from thermoload.functions.calendar import is_weekday
+
+    return df.where(is_weekday(date))
+
+
 def mask_to_band(value: Column, by: Column, low: float = 20.0, high: float = 25.0) -> Column:
     """``value`` when ``low < by < high`` (both ends excluded), else NULL."""
     return F.when((by > low) & (by < high), value)

@@ -149,6 +149,29 @@ def effect_specs(weights: str = "subsystem", band=MILD_BAND, load_decay: float =
     return specs
 
 
+def add_mild_load_baseline(df: DataFrame, load: str = "load_gwh", temp: str = "t_mean",
+                           decay: float = LOAD_DECAY, band=MILD_BAND, keys=SERIES_KEYS,
+                           order=SERIES_ORDER) -> DataFrame:
+    """Add ``baseline``: load expected on a mild day, along each station's rows."""
+    m = is_mild(F.col(temp), band) & _present_nonzero(F.col(load))
+    spec = MeanSpec("baseline", F.col(load), m, decay)
+    return series_means(df, keys, order, month_chunk(order[0]), [spec], position=None)
+
+
+def add_state_load_baseline(df: DataFrame, decay: float = LOAD_DECAY, weights: str = "subsystem",
+                            band=MILD_BAND, keys=SERIES_KEYS, order=SERIES_ORDER) -> DataFrame:
+    """Add ``state_baseline``; by default gated by the subsystem load (see module docs)."""
+    spec = [s for s in effect_specs(weights, band, decay) if s.name == "state_baseline"]
+    return series_means(df, keys, order, month_chunk(order[0]), spec, position=None)
+
+
+def add_temperature_persistence(df: DataFrame, temp: str = "t_mean", decay: float = TEMP_DECAY,
+                                keys=SERIES_KEYS, order=SERIES_ORDER) -> DataFrame:
+    """Add ``t_ewma``: short-memory smoothed temperature along each station's rows."""
+    spec = MeanSpec("t_ewma", F.col(temp), _present(F.col(temp)), decay)
+    return series_means(df, keys, order, month_chunk(order[0]), [spec], position=None)
+
+
 def compute_temperature_effect(working: DataFrame, state_load: DataFrame, weights: str = "subsystem",
                                band=MILD_BAND, load_decay: float = LOAD_DECAY, temp_decay: float = TEMP_DECAY,
                                own: bool = False) -> DataFrame:
