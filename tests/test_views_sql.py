@@ -15,6 +15,7 @@ CASES = [
     (V.temperature_band_deviation, V.TEMPERATURE_BAND_DEVIATION_SQL),
     (V.temperature_load_correlation, V.TEMPERATURE_LOAD_CORRELATION_SQL),
     (V.effect_yearly_summary, V.EFFECT_YEARLY_SUMMARY_SQL),
+    (V.cooling_heating_slopes, V.COOLING_HEATING_SLOPES_SQL),
     (V.hot_day_excess_load, V.HOT_DAY_EXCESS_LOAD_SQL),
     (V.mild_day_share, V.MILD_DAY_SHARE_SQL),
     (V.monthly_climate_normals, V.MONTHLY_CLIMATE_NORMALS_SQL),

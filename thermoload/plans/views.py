@@ -119,6 +119,35 @@ def temperature_load_correlation(spark: SparkSession, folder: str, first_year: i
     return g.select("municipality", "year", "n", F.when(ok, F.col("r")).alias("correlation"))
 
 
+def cooling_heating_slopes(spark: SparkSession, folder: str, first_year: int = FIRST_DISPLAY_YEAR) -> DataFrame:
+    """Sensitivity of state load to heat and to cold, per municipality and year.
+
+    Least-squares slopes of state-load deviation on daily mean temperature
+    over hot working days (t_mean >= 25) and over cold ones (t_mean <= 20),
+    the two sides of the mild band.  A slope is NULL with fewer than two
+    points or no spread in temperature.  Slopes come from grouped moments, so
+    no group is gathered.
+    """
+    eff = stored_effect(spark, folder, None, first_year=first_year)
+    pts = eff.where(F.col("t_mean").isNotNull() & F.col("state_deviation").isNotNull())
+    hot = F.col("t_mean") >= MILD_BAND[1]
+    cold = F.col("t_mean") <= MILD_BAND[0]
+
+    def side(cond, name):
+        x, y = F.when(cond, F.col("t_mean")), F.when(cond, F.col("state_deviation"))
+        return [
+            F.count(x).alias(f"{name}_n"),
+            F.regr_slope(y, x).alias(f"{name}_slope"),
+            F.var_pop(x).alias(f"{name}_vx"),
+        ]
+
+    g = pts.groupBy("municipality", F.year("obs_date").alias("year")).agg(*side(hot, "hot"), *side(cold, "cold"))
+    slope = lambda name: F.when(
+        (F.col(f"{name}_n") >= 2) & (F.col(f"{name}_vx") > 0), F.col(f"{name}_slope")
+    ).alias(f"{name}_slope")
+    return g.select("municipality", "year", "hot_n", slope("hot"), "cold_n", slope("cold"))
+
+
 def effect_yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and year: rows, mild rows and mean deviations and temperature."""
     eff = stored_effect(spark, folder, None)
@@ -311,6 +340,17 @@ SELECT municipality, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS n,
 FROM effect WHERE year(obs_date) >= 2010 AND t_mean IS NOT NULL AND state_deviation IS NOT NULL
 GROUP BY ALL"""
 
+COOLING_HEATING_SLOPES_SQL = f"""WITH {effect_cte(None)},
+p AS (SELECT * FROM effect WHERE year(obs_date) >= 2010 AND t_mean IS NOT NULL AND state_deviation IS NOT NULL)
+SELECT municipality, CAST(year(obs_date) AS INTEGER) AS year,
+       count(*) FILTER (WHERE t_mean >= 25) AS hot_n,
+       CASE WHEN count(*) FILTER (WHERE t_mean >= 25) >= 2 AND var_pop(t_mean) FILTER (WHERE t_mean >= 25) > 0
+            THEN regr_slope(state_deviation, t_mean) FILTER (WHERE t_mean >= 25) END AS hot_slope,
+       count(*) FILTER (WHERE t_mean <= 20) AS cold_n,
+       CASE WHEN count(*) FILTER (WHERE t_mean <= 20) >= 2 AND var_pop(t_mean) FILTER (WHERE t_mean <= 20) > 0
+            THEN regr_slope(state_deviation, t_mean) FILTER (WHERE t_mean <= 20) END AS cold_slope
+FROM p GROUP BY ALL"""
+
 EFFECT_YEARLY_SUMMARY_SQL = f"""WITH {effect_cte(None)}
 SELECT station, CAST(year(obs_date) AS INTEGER) AS year, count(*) AS rows, count(mild_load) AS mild_rows,
        avg(deviation) AS mean_deviation, avg(state_deviation) AS mean_state_deviation, avg(t_mean) AS mean_t_mean
