@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from thermoload.functions.stats import t_quantile
 from thermoload.operators import curves as C

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from thermoload import schemas
 from thermoload.operators import workdays as WD

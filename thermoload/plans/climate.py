@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload import schemas
-from thermoload.functions.parsing import parse_day_first, truncate_to_date
+from thermoload.functions.parsing import truncate_to_date
 from thermoload.operators import prepare as P
+from thermoload.operators.daily import daily_climate_from_readings
 from thermoload.plans.inputs import STATION_SHEET, SUBSYSTEM_LOAD_SHEET, all_feed_lines, sheet
 from thermoload.plans.reports import feed_readings
 from thermoload.sources import reports as R
@@ -51,18 +52,20 @@ def stack_readings(main: DataFrame, supplementary: DataFrame) -> DataFrame:
 def build_daily_climate(main: DataFrame, temperature: DataFrame, humidity_wind: DataFrame) -> DataFrame:
     """Three text feeds to the typed station-day table.
 
-    A reading present in the main and a supplementary feed is averaged in
-    twice, and two spellings of one day stay two rows; the date is parsed
-    after grouping, day first.
+    Every reading of a station and date text is averaged: main-feed rows and
+    the rows of the merged supplementary feeds, so a reading present in the
+    main and a supplementary feed counts twice, and two spellings of one day
+    stay two rows (the date is parsed after grouping, day first).  The
+    merged feed's rows are never materialized: per-key sums and counts give
+    the same means (see :mod:`thermoload.operators.daily`).
     """
-    stacked = stack_readings(main, merge_supplementary(temperature, humidity_wind))
-    means = P.daily_means(stacked, keys=("station", "data"))
-    return means.select(
-        "station",
-        F.col("data").alias("date_text"),
-        parse_day_first(F.col("data")).alias("obs_date"),
-        *schemas.MEASURES,
+    cols = ["station", *R.KEY_COLUMNS]
+    tagged = P.stack_feeds(
+        main.select(F.lit(R.MAIN_FEED).alias("feed"), *cols, *R.ALL_MEASURES),
+        temperature.select(F.lit(R.TEMPERATURE_FEED).alias("feed"), *cols, *R.TEMPERATURE_MEASURES),
+        humidity_wind.select(F.lit(R.HUMIDITY_WIND_FEED).alias("feed"), *cols, *R.HUMIDITY_WIND_MEASURES),
     )
+    return daily_climate_from_readings(tagged).select(*schemas.DAILY_CLIMATE.fieldNames())
 
 
 def subsystem_daily(load_sheet: DataFrame) -> DataFrame:
