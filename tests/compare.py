@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with reference rows from DuckDB."""
+"""Row-multiset comparison of a Spark result with rows computed by DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Climate and data-quality jobs against their reference SQL."""
+"""Climate and data-quality jobs against plain SQL run by DuckDB."""
 
 import pytest
 

@@ -75,3 +75,16 @@ def test_bracketed_bandwidth_matches_exact_ranking(spark, monkeypatch):
     monkeypatch.setattr(C, "EXACT_RANK_LIMIT", 100)
     bracketed = C.loess_curve(_points(spark, x, y), []).orderBy("k").toPandas()
     np.testing.assert_allclose(bracketed["fit"], exact["fit"], rtol=1e-12)
+
+
+def test_spline_penalty_is_the_integrated_squared_second_derivative():
+    rng = np.random.default_rng(0)
+    knots = np.sort(rng.uniform(10, 30, 10))
+    Fp, S = C._spline_matrices(knots)
+    beta = rng.normal(size=10)
+    xs = np.linspace(knots[0], knots[-1], 200001)
+    f = C.spline_basis(xs, knots, Fp) @ beta
+    h = xs[1] - xs[0]
+    f2 = np.gradient(np.gradient(f, h), h)
+    assert math.isclose(beta @ S @ beta, np.trapezoid(f2[5:-5] ** 2, xs[5:-5]), rel_tol=1e-5)
+    np.testing.assert_allclose(C.spline_basis(knots, knots, Fp) @ beta, beta, atol=1e-12)

@@ -1,4 +1,4 @@
-"""Calendar and model jobs against their reference SQL."""
+"""Calendar and model jobs against plain SQL run by DuckDB."""
 
 import pytest
 

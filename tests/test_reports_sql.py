@@ -1,4 +1,4 @@
-"""Report ingest jobs against their reference SQL on the sf0.01 and odd tables."""
+"""Report ingest jobs against plain SQL run by DuckDB on the sf0.01 and odd tables."""
 
 import pytest
 

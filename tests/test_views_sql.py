@@ -1,4 +1,4 @@
-"""Chart tables and summaries against their reference SQL."""
+"""Chart tables and summaries against plain SQL run by DuckDB."""
 
 import pytest
 

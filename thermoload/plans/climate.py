@@ -208,7 +208,7 @@ def stored_snapshot(spark: SparkSession, folder: str, first_year: int | None = N
     return read_snapshot(ensure_snapshot(spark, folder), first_year, None, all_rows=first_year is None)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
 from thermoload.plans.reports import REPORT_CTE, sql_trim  # noqa: E402
 

@@ -299,7 +299,7 @@ def subsystem_load_ewma(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("subsystem", "obs_date", "load_gwh", "pos", "ewma_995", "ewma_040")
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 # The weighted means are written as the plain definition: a self-join of each
 # station's rows on earlier positions with weight d^(pos_r - pos_j).
 

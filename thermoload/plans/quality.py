@@ -207,7 +207,7 @@ def state_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
 from thermoload.plans.climate import CLIMATE_CTE, sql_day_first  # noqa: E402
 from thermoload.plans.reports import sql_trim  # noqa: E402

@@ -110,9 +110,8 @@ def report_column_names(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
-# The same results written as plain SQL over the input tables, used to test
-# the jobs above.  REPORT_CTE builds the shared steps: trimmed lines, headers
+# Plain SQL (DuckDB) stating the same results, run by the tests -----------------
+# REPORT_CTE builds the shared steps: trimmed lines, headers
 # and the lines after them, classified as data or rejected.
 
 _TRIM = r"regexp_replace({}, '^[ \t\r]+|[ \t\r]+$', '', 'g')"

@@ -292,7 +292,7 @@ def station_series_gaps(spark: SparkSession, folder: str, min_days: int = 7) ->
     return gaps.where(F.col("gap_days") >= min_days)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
 from thermoload.plans.model import effect_cte  # noqa: E402
 
