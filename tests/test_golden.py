@@ -37,7 +37,10 @@ def _lines(spark, name, lines, ending=""):
 
 def _climate(spark, main, temps, humid):
     cols = [*R.KEY_COLUMNS, *R.ALL_MEASURES]
-    read = lambda df: R.read_station_reports(df, cols)
+
+    def read(df):
+        return R.read_station_reports(df, cols)
+
     return {(r["station"], r["date_text"]): (r["t_max"], r["t_min"], r["t_mean"], r["humidity"], r["wind"])
             for r in build_daily_climate(read(main), read(temps), read(humid)).collect()}
 

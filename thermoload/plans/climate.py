@@ -19,7 +19,7 @@ from thermoload.functions.parsing import truncate_to_date
 from thermoload.operators import prepare as P
 from thermoload.operators.daily import daily_climate_from_readings
 from thermoload.plans.inputs import STATION_SHEET, SUBSYSTEM_LOAD_SHEET, all_feed_lines, sheet
-from thermoload.plans.reports import feed_readings
+from thermoload.plans.reports import REPORT_CTE, feed_readings, sql_trim
 from thermoload.sources import reports as R
 from thermoload.sources.store import VersionedTable, read_year_range, write_year_partitioned
 from thermoload.storage import dataset_path
@@ -210,7 +210,6 @@ def stored_snapshot(spark: SparkSession, folder: str, first_year: int | None = N
 
 # Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
-from thermoload.plans.reports import REPORT_CTE, sql_trim  # noqa: E402
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _DAY_FIRST = r"([0-9]{1,2})[/. -]([0-9]{1,2})[/. -]([0-9]{4}|[0-9]{2})"

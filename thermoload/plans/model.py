@@ -28,14 +28,14 @@ from thermoload.functions.arithmetic import nan_to_null, relative_deviation
 from thermoload.operators import workdays as WD
 from thermoload.operators.prepare import attach_state_load
 from thermoload.operators.smoothing import MeanSpec, month_chunk, series_means
-from thermoload.plans.climate import stored_snapshot, subsystem_daily_load
+from thermoload.plans.climate import CLIMATE_CTE, stored_snapshot, subsystem_daily_load
 from thermoload.plans.inputs import (
     FIXED_HOLIDAYS_SHEET,
     NATIONAL_HOLIDAYS_SHEET,
     REGIONAL_HOLIDAYS_SHEET,
     sheet,
 )
-from thermoload.plans.quality import state_daily_load
+from thermoload.plans.quality import STATE_DAILY_LOAD_CTE, state_daily_load
 from thermoload.sources.store import VersionedTable, read_year_range, write_year_partitioned
 from thermoload.storage import dataset_path
 
@@ -303,15 +303,16 @@ def subsystem_load_ewma(spark: SparkSession, folder: str) -> DataFrame:
 # The weighted means are written as the plain definition: a self-join of each
 # station's rows on earlier positions with weight d^(pos_r - pos_j).
 
-from thermoload.plans.climate import CLIMATE_CTE  # noqa: E402
-from thermoload.plans.quality import STATE_DAILY_LOAD_CTE  # noqa: E402
 
 _YEAR_FIRST = r"([0-9]{4})[/. -]([0-9]{1,2})[/. -]([0-9]{1,2})"
 
 
 def sql_year_first(e: str) -> str:
     """SQL that reads year-first date text, NULL when impossible or not a date."""
-    part = lambda i: f"CAST(regexp_extract({e}, '^{_YEAR_FIRST}$', {i}) AS INTEGER)"
+
+    def part(i: int) -> str:
+        return f"CAST(regexp_extract({e}, '^{_YEAR_FIRST}$', {i}) AS INTEGER)"
+
     return (
         f"CASE WHEN regexp_full_match({e}, '{_YEAR_FIRST}') "
         f"THEN try_cast(printf('%04d-%02d-%02d', {part(1)}, {part(2)}, {part(3)}) AS DATE) "

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from thermoload.functions.parsing import is_number, parse_day_first, strip_blanks
 from thermoload.operators.scans import prior_max
-from thermoload.plans.climate import daily_climate, subsystem_daily_load
+from thermoload.plans.climate import CLIMATE_CTE, daily_climate, sql_day_first, subsystem_daily_load
 from thermoload.plans.inputs import STATE_LOAD_SHEET, STATION_SHEET, sheet
-from thermoload.plans.reports import feed_readings
+from thermoload.plans.reports import feed_readings, sql_trim
 from thermoload.sources import reports as R
 
 FEEDS = (R.MAIN_FEED, R.TEMPERATURE_FEED, R.HUMIDITY_WIND_FEED)
@@ -209,8 +209,6 @@ def state_load_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 # Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
-from thermoload.plans.climate import CLIMATE_CTE, sql_day_first  # noqa: E402
-from thermoload.plans.reports import sql_trim  # noqa: E402
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 

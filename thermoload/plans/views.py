@@ -16,7 +16,7 @@ from thermoload.operators.prepare import list_municipalities
 from thermoload.operators.ranking import top_k_per_group
 from thermoload.operators.smoothing import month_chunk
 from thermoload.plans.climate import daily_climate, stored_snapshot
-from thermoload.plans.model import DEFAULT_MUNICIPALITY, MILD_BAND, stored_effect, working_days
+from thermoload.plans.model import DEFAULT_MUNICIPALITY, MILD_BAND, effect_cte, stored_effect, working_days
 from thermoload.plans.quality import state_daily_load
 
 FIRST_DISPLAY_YEAR = 2010
@@ -142,9 +142,11 @@ def cooling_heating_slopes(spark: SparkSession, folder: str, first_year: int = F
         ]
 
     g = pts.groupBy("municipality", F.year("obs_date").alias("year")).agg(*side(hot, "hot"), *side(cold, "cold"))
-    slope = lambda name: F.when(
-        (F.col(f"{name}_n") >= 2) & (F.col(f"{name}_vx") > 0), F.col(f"{name}_slope")
-    ).alias(f"{name}_slope")
+
+    def slope(name: str) -> F.Column:
+        ok = (F.col(f"{name}_n") >= 2) & (F.col(f"{name}_vx") > 0)
+        return F.when(ok, F.col(f"{name}_slope")).alias(f"{name}_slope")
+
     return g.select("municipality", "year", "hot_n", slope("hot"), "cold_n", slope("cold"))
 
 
@@ -294,7 +296,6 @@ def station_series_gaps(spark: SparkSession, folder: str, min_days: int = 7) ->
 
 # Plain SQL (DuckDB) stating the same results, run by the tests -----------------
 
-from thermoload.plans.model import effect_cte  # noqa: E402
 
 _SEASON = (
     "CASE WHEN month(obs_date) IN (1, 2, 3) THEN 'Verão' WHEN month(obs_date) IN (6, 8, 9) THEN 'Inverno' "
