@@ -52,3 +52,25 @@ def test_city_extract_is_exact_about_names(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="extract-") + "/extract")
     C.write_city_extract(df, table)
     assert sorted(r["station"] for r in table.read().collect()) == [0, 3, 4]
+
+
+def test_whole_file_parse_matches_line_table_parse(spark):
+    folder = tempfile.mkdtemp(prefix="reports-")
+    # Report files made up for the test: preamble, repeated header, footer, CRLF endings.
+    files = {
+        "a.txt": "<pre>\r\nEstacao;Data;Hora;TempMaxima;\r\n1;01/01/2016;0000;30;\r\nEstacao;Data;Hora;x;\r\n"
+                 " 2;02/01/2016;1200;31\r\n</pre>\r\n",
+        "b.txt": "estacao;data;hora;tempmaxima;\n1;01/01/2016;0000;30;\n",
+        "c.txt": "Estacao;Data;Hora;TempMinima;TempMaxima\n3;03/01/2016;0000;10;20;99\n\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="latin-1", newline="") as fh:
+            fh.write(text)
+    cols = ["data", "hora", "tempmaxima", "tempminima"]
+    one_pass = R.parse_report_files(R.file_texts(spark, folder), cols)
+    via_lines = R.read_station_reports(R.scan_report_lines(spark, folder), cols, keep_source=True)
+    def key(df):
+        return sorted(tuple(r) for r in df.select("file_name", "line_no", "station", *cols).collect())
+
+    assert key(one_pass) == key(via_lines)
+    assert len(key(one_pass)) == 3

@@ -84,6 +84,41 @@ def scan_report_lines(
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def file_texts(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", pattern: str | None = None) -> DataFrame:
+    """Every report file below ``path`` as one row: (file_name, text), decoded on executors."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    root = path.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("path"), r"^.*?" + _regex_quote(root.split("://")[-1]), "")
+    return reader.load(path).select(relative.alias("file_name"), F.decode(F.col("content"), encoding).alias("text"))
+
+
+def parse_report_files(files: DataFrame, columns: Sequence[str], keep_source: bool = True) -> DataFrame:
+    """Parse whole report files (file_name, text) into text readings in one pass.
+
+    Each file is one row, so its header is found with array functions inside
+    the row and its data lines are exploded from it: no join and no shuffle.
+    The rules are those of :func:`read_station_reports` (first ``Estacao;``
+    line, last header token dropped, station code required).
+    """
+    lines = F.split(F.regexp_replace("text", r"\n$", ""), "\n", -1)
+    trimmed = F.transform(lines, strip_blanks)
+    first = F.array_position(F.transform("trimmed", lambda t: t.startswith(HEADER_MARKER)), True)
+    staged = files.select("file_name", trimmed.alias("trimmed")).withColumn("header_line_no", first.cast("int"))
+    staged = staged.where(F.col("header_line_no") > 0)
+    header = F.element_at("trimmed", F.col("header_line_no"))
+    pieces = F.split(header, SEPARATOR, -1)
+    tokens = F.slice(pieces, 1, F.size(pieces) - 1)
+    staged = staged.withColumn("names", normalize_names(tokens))
+    exploded = staged.select(
+        "file_name", "header_line_no", "names", F.posexplode("trimmed").alias("p0", "text")
+    ).withColumn("line_no", (F.col("p0") + 1).cast("int"))
+    after = exploded.where((F.col("line_no") > F.col("header_line_no")) & (F.length("text") > 0))
+    after = after.withColumn("pieces", F.split("text", SEPARATOR, -1))
+    return parse_report_rows(after, columns, keep_source=keep_source)
+
+
 def _regex_quote(text: str) -> str:
     special = set(r".^$*+?{}[]\|()")
     return "".join("\\" + ch if ch in special else ch for ch in text)
