@@ -41,25 +41,30 @@ SUPP_SCHEMA = T.StructType([
 ])
 
 
+def _parsed(readings: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys, feed and every measure parsed once to double."""
+    present = [m for m in R.ALL_MEASURES if m in readings.columns]
+    return readings.select(*keys, "feed", *[parse_measure(F.col(m)).alias(m) for m in present])
+
+
 def _sums(measures, cond=None):
     out = []
     for m in measures:
-        v = parse_measure(F.col(m))
-        if cond is not None:
-            v = F.when(cond, v)
+        v = F.col(m) if cond is None else F.when(cond, F.col(m))
         out += [F.sum(v).alias(f"s_{m}"), F.count(v).alias(f"c_{m}")]
     return out
 
 
 def main_delta(readings: DataFrame) -> DataFrame:
     """Sums and counts of main-feed measures per (station, date text)."""
-    main = readings.where(F.col("feed") == R.MAIN_FEED)
+    main = _parsed(readings.where(F.col("feed") == R.MAIN_FEED), ["station", "data"])
     return main.groupBy("station", "data").agg(*_sums(R.ALL_MEASURES))
 
 
 def supplementary_delta(readings: DataFrame) -> DataFrame:
     """Row counts, sums and counts of each supplementary feed per reading key."""
     supp = readings.where(F.col("feed").isin(R.TEMPERATURE_FEED, R.HUMIDITY_WIND_FEED))
+    supp = _parsed(supp, ["station", "data", "hora"])
     is_t = F.col("feed") == R.TEMPERATURE_FEED
     is_h = F.col("feed") == R.HUMIDITY_WIND_FEED
     return supp.groupBy("station", "data", "hora").agg(
@@ -95,6 +100,20 @@ def climate_from_state(main: DataFrame, supp: DataFrame) -> DataFrame:
     )
 
 
+def main_rows(readings: DataFrame) -> DataFrame:
+    """Main-feed readings as one-row sums and counts, ready to be summed."""
+    main = _parsed(readings.where(F.col("feed") == R.MAIN_FEED), ["station", "data"])
+    cols = []
+    for m in R.ALL_MEASURES:
+        cols += [F.col(m).alias(f"s_{m}"), F.col(m).isNotNull().cast("long").alias(f"c_{m}")]
+    return main.select("station", "data", *cols)
+
+
 def daily_climate_from_readings(readings: DataFrame) -> DataFrame:
-    """Typed station-day climate from text readings of all three feeds (with ``feed``)."""
-    return climate_from_state(main_delta(readings), supplementary_delta(readings))
+    """Typed station-day climate from text readings of all three feeds (with ``feed``).
+
+    Main-feed rows go straight into the one (partial) aggregation by station
+    and date text; only the supplementary feeds are first summed per reading
+    key to apply the join's multiplicities.
+    """
+    return climate_from_state(main_rows(readings), supplementary_delta(readings))
