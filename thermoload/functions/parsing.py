@@ -93,15 +93,10 @@ def parse_day_first(c: Column | str) -> Column:
     c = _col(c)
     sep = c.rlike(_DAY_FIRST)
     packed = c.rlike(_DAY_FIRST_PACKED)
-    day = F.when(sep, F.regexp_extract(c, _DAY_FIRST, 1)).when(
-        packed, F.regexp_extract(c, _DAY_FIRST_PACKED, 1)
-    )
-    month = F.when(sep, F.regexp_extract(c, _DAY_FIRST, 2)).when(
-        packed, F.regexp_extract(c, _DAY_FIRST_PACKED, 2)
-    )
-    year = F.when(sep, _two_digit_year(F.regexp_extract(c, _DAY_FIRST, 3))).when(
-        packed, F.regexp_extract(c, _DAY_FIRST_PACKED, 3).try_cast("int")
-    )
+    parts = F.split(c, "[/. -]")
+    day = F.when(sep, F.get(parts, 0)).when(packed, F.substring(c, 1, 2))
+    month = F.when(sep, F.get(parts, 1)).when(packed, F.substring(c, 3, 2))
+    year = F.when(sep, _two_digit_year(F.get(parts, 2))).when(packed, F.substring(c, 5, 4).try_cast("int"))
     return date_from_parts(year, month, day)
 
 
@@ -115,15 +110,10 @@ def parse_year_first(c: Column | str) -> Column:
     c = _col(c)
     sep = c.rlike(_YEAR_FIRST)
     packed = c.rlike(_YEAR_FIRST_PACKED)
-    year = F.when(sep, F.regexp_extract(c, _YEAR_FIRST, 1)).when(
-        packed, F.regexp_extract(c, _YEAR_FIRST_PACKED, 1)
-    )
-    month = F.when(sep, F.regexp_extract(c, _YEAR_FIRST, 2)).when(
-        packed, F.regexp_extract(c, _YEAR_FIRST_PACKED, 2)
-    )
-    day = F.when(sep, F.regexp_extract(c, _YEAR_FIRST, 3)).when(
-        packed, F.regexp_extract(c, _YEAR_FIRST_PACKED, 3)
-    )
+    parts = F.split(c, "[/. -]")
+    year = F.when(sep, F.get(parts, 0)).when(packed, F.substring(c, 1, 4))
+    month = F.when(sep, F.get(parts, 1)).when(packed, F.substring(c, 5, 2))
+    day = F.when(sep, F.get(parts, 2)).when(packed, F.substring(c, 7, 2))
     return date_from_parts(year, month, day)
 
 
