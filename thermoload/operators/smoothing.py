@@ -134,21 +134,24 @@ def series_means(
     for i, s in enumerate(specs):
         B = s.block()
         dd = F.lit(d[i])
-        beta = F.floor(F.col("__offset") / B)
-        totals = totals.withColumn(f"__beta{i}", beta)
+        # Specs with the same block size share their block column, so their
+        # windows below have one specification and run as one operator.
+        beta_col = f"__beta{B}"
+        if beta_col not in totals.columns:
+            totals = totals.withColumn(beta_col, F.floor(F.col("__offset") / B))
         for part in ("a", "w"):
             tot = F.coalesce(F.col(f"__tot{part}{i}"), F.lit(0.0))
-            same = F.pow(dd, F.col(f"__beta{i}") * B - F.col("__offset")) * tot
-            prev = F.pow(dd, (F.col(f"__beta{i}") + 1) * B - F.col("__offset")) * tot
+            same = F.pow(dd, F.col(beta_col) * B - F.col("__offset")) * tot
+            prev = F.pow(dd, (F.col(beta_col) + 1) * B - F.col("__offset")) * tot
             w_same = (
-                Window.partitionBy(*keys, f"__beta{i}").orderBy("__chunk", "__sub")
+                Window.partitionBy(*keys, beta_col).orderBy("__chunk", "__sub")
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
-            w_block = Window.partitionBy(*keys).orderBy(f"__beta{i}").rangeBetween(-1, -1)
+            w_block = Window.partitionBy(*keys).orderBy(beta_col).rangeBetween(-1, -1)
             s1 = F.coalesce(F.sum(same).over(w_same), F.lit(0.0))
             s2 = F.coalesce(F.sum(prev).over(w_block), F.lit(0.0))
             totals = totals.withColumn(
-                f"__carry{part}{i}", F.pow(dd, F.col("__offset") - F.col(f"__beta{i}") * B) * (s1 + s2)
+                f"__carry{part}{i}", F.pow(dd, F.col("__offset") - F.col(beta_col) * B) * (s1 + s2)
             )
         last = F.when(
             F.col(f"__totw{i}") > 0,
