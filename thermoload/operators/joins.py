@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 # Default row bound for broadcasting a lookup table.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Lookup tables cached by maybe_broadcast and not yet released.
+_CACHED: list[DataFrame] = []
+
+
+def release_cached() -> None:
+    """Drop the cached copies of lookup tables (results stay correct; they are recomputed if needed)."""
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
 
 def bounded_count(df: DataFrame, max_rows: int) -> int:
     """Count rows, stopping after ``max_rows + 1``."""
@@ -30,6 +39,7 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     the cached rows instead of recomputing them.
     """
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(cached)
     if bounded_count(cached, max_rows) <= max_rows:
         return F.broadcast(cached)
     return cached

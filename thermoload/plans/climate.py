@@ -18,6 +18,7 @@ from thermoload import schemas
 from thermoload.functions.parsing import truncate_to_date
 from thermoload.operators import prepare as P
 from thermoload.operators.daily import daily_climate_from_readings
+from thermoload.operators.joins import release_cached
 from thermoload.plans.inputs import STATION_SHEET, SUBSYSTEM_LOAD_SHEET, all_feed_lines, sheet
 from thermoload.plans.reports import REPORT_CTE, feed_readings, sql_trim
 from thermoload.sources import reports as R
@@ -166,6 +167,7 @@ def run_ingest(spark: SparkSession, folder: str) -> dict[str, object]:
     extract_version = write_city_extract(stored, extract_table(spark, folder))
     headerless = R.files_without_header(all_feed_lines(spark, folder))
     missing = [f"{r['feed']}:{r['file_name']}" for r in headerless.limit(1000).collect()]
+    release_cached()
     return {"snapshot_version": version, "extract_version": extract_version, "files_without_header": missing}
 
 

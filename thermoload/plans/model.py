@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from thermoload import schemas
 from thermoload.functions.arithmetic import nan_to_null, relative_deviation
 from thermoload.operators import workdays as WD
+from thermoload.operators.joins import release_cached
 from thermoload.operators.prepare import attach_state_load
 from thermoload.operators.smoothing import MeanSpec, month_chunk, series_means
 from thermoload.plans.climate import CLIMATE_CTE, stored_snapshot, subsystem_daily_load
@@ -211,7 +212,9 @@ def effect_table(spark: SparkSession, folder: str, municipality: str | None) ->
 def run_model(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY) -> str:
     """Compute the temperature-effect table and store it, partitioned by year."""
     df = temperature_effect_frame(spark, folder, municipality).select(*schemas.TEMPERATURE_EFFECT.fieldNames())
-    return write_year_partitioned(effect_table(spark, folder, municipality), df)
+    version = write_year_partitioned(effect_table(spark, folder, municipality), df)
+    release_cached()
+    return version
 
 
 def stored_effect(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY,
