@@ -71,3 +71,15 @@ def test_ties_and_partitioning_do_not_matter(spark, data, partitions):
             assert (np.isnan(ref) == np.isnan(got)).all()
             ok = ~np.isnan(ref)
             np.testing.assert_allclose(got[ok], ref[ok], rtol=1e-10, atol=1e-12)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.floats(0, 40, allow_nan=False)), min_size=2, max_size=80),
+       st.integers(1, 79))
+def test_later_rows_never_change_earlier_ones(spark, values, cut):
+    cut = min(cut, len(values) - 1)
+    rows = [(1, dt.date(2001, 1, 1) + dt.timedelta(days=3 * i), "a", v) for i, v in enumerate(values)]
+    full = _run(spark, rows).sort_values("d").reset_index(drop=True)
+    head = _run(spark, rows[:cut]).sort_values("d").reset_index(drop=True)
+    for c in ("pos", "m0", "m1", "m2"):
+        np.testing.assert_allclose(full[c].to_numpy(dtype=float)[:cut], head[c].to_numpy(dtype=float), rtol=1e-12)
