@@ -8,6 +8,11 @@ a key's contribution to the sums is its feed sums times the other feed's row
 count (or one).  Working from per-key sums and counts means no join of raw
 rows is needed, a key repeated many times never multiplies rows, every step
 is a partial (map-side) aggregation, and sums can be added batch by batch.
+
+Sums are exact decimals (ten decimal places), so a mean is the correctly
+rounded quotient of the exact sum and does not depend on the order in which
+tasks add up readings; a day whose readings average exactly 25.0 is never
+25.000000000000004.
 """
 
 from __future__ import annotations
@@ -22,11 +27,15 @@ from thermoload.sources import reports as R
 
 _MEASURE = dict(zip(R.ALL_MEASURES, schemas.MEASURES))
 
+# Exact sums: a reading as a decimal, and a stored sum.
+VALUE_DECIMAL = T.DecimalType(27, 10)
+SUM_DECIMAL = T.DecimalType(38, 10)
+
 
 def _sum_count_fields(measures) -> list[T.StructField]:
     out = []
     for m in measures:
-        out += [T.StructField(f"s_{m}", T.DoubleType()), T.StructField(f"c_{m}", T.LongType())]
+        out += [T.StructField(f"s_{m}", SUM_DECIMAL), T.StructField(f"c_{m}", T.LongType())]
     return out
 
 
@@ -42,16 +51,16 @@ SUPP_SCHEMA = T.StructType([
 
 
 def _parsed(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys, feed and every measure parsed once to double."""
+    """Keys, feed and every measure parsed once, as an exact decimal."""
     present = [m for m in R.ALL_MEASURES if m in readings.columns]
-    return readings.select(*keys, "feed", *[parse_measure(F.col(m)).alias(m) for m in present])
+    return readings.select(*keys, "feed", *[parse_measure(F.col(m)).cast(VALUE_DECIMAL).alias(m) for m in present])
 
 
 def _sums(measures, cond=None):
     out = []
     for m in measures:
         v = F.col(m) if cond is None else F.when(cond, F.col(m))
-        out += [F.sum(v).alias(f"s_{m}"), F.count(v).alias(f"c_{m}")]
+        out += [F.sum(v).cast(SUM_DECIMAL).alias(f"s_{m}"), F.count(v).alias(f"c_{m}")]
     return out
 
 
@@ -76,27 +85,29 @@ def supplementary_delta(readings: DataFrame) -> DataFrame:
 def merge_state(old: DataFrame, delta: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
     """Add a delta to stored sums and counts, key by key."""
     both = old.select(*schema.fieldNames()).unionByName(delta.select(*schema.fieldNames()))
-    values = [f.name for f in schema.fields if f.name not in keys]
-    return both.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    values = [f for f in schema.fields if f.name not in keys]
+    return both.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in values])
 
 
 def climate_from_state(main: DataFrame, supp: DataFrame) -> DataFrame:
-    """Daily climate (means over all readings) from stored sums and counts."""
+    """Daily climate (means over all readings) from sums and counts."""
     f_t = F.when(F.col("r_h") > 0, F.col("r_h")).otherwise(F.lit(1))
     f_h = F.when(F.col("r_t") > 0, F.col("r_t")).otherwise(F.lit(1))
     cols = []
     for m in R.ALL_MEASURES:
         f = f_t if m in R.TEMPERATURE_MEASURES else f_h
-        cols += [(F.col(f"s_{m}") * f).alias(f"s_{m}"), (F.col(f"c_{m}") * f).alias(f"c_{m}")]
+        scaled = (F.col(f"s_{m}").cast(VALUE_DECIMAL) * f.cast("decimal(10,0)")).cast(SUM_DECIMAL)
+        cols += [scaled.alias(f"s_{m}"), (F.col(f"c_{m}") * f).alias(f"c_{m}")]
     supp_c = supp.select("station", "data", *cols)
     both = main.select(*MAIN_SCHEMA.fieldNames()).unionByName(supp_c)
     agg = both.groupBy("station", "data").agg(
-        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in R.ALL_MEASURES],
+        *[F.sum(f"s_{m}").cast(SUM_DECIMAL).alias(f"s_{m}") for m in R.ALL_MEASURES],
         *[F.sum(f"c_{m}").alias(f"c_{m}") for m in R.ALL_MEASURES],
     )
+    mean = {m: F.col(f"s_{m}").cast("double") / F.col(f"c_{m}") for m in R.ALL_MEASURES}
     return agg.select(
         "station", F.col("data").alias("date_text"), parse_day_first(F.col("data")).alias("obs_date"),
-        *[F.when(F.col(f"c_{m}") > 0, F.col(f"s_{m}") / F.col(f"c_{m}")).alias(_MEASURE[m]) for m in R.ALL_MEASURES],
+        *[F.when(F.col(f"c_{m}") > 0, mean[m]).alias(_MEASURE[m]) for m in R.ALL_MEASURES],
     )
 
 
@@ -105,7 +116,7 @@ def main_rows(readings: DataFrame) -> DataFrame:
     main = _parsed(readings.where(F.col("feed") == R.MAIN_FEED), ["station", "data"])
     cols = []
     for m in R.ALL_MEASURES:
-        cols += [F.col(m).alias(f"s_{m}"), F.col(m).isNotNull().cast("long").alias(f"c_{m}")]
+        cols += [F.col(m).cast(SUM_DECIMAL).alias(f"s_{m}"), F.col(m).isNotNull().cast("long").alias(f"c_{m}")]
     return main.select("station", "data", *cols)
 
 

@@ -223,6 +223,12 @@ def sql_measure(expr: str) -> str:
     return f"CASE WHEN regexp_full_match({t}, '{_NUMBER}') THEN CAST({t} AS DOUBLE) END"
 
 
+def sql_mean(column: str) -> str:
+    """SQL mean of a measure from its exact decimal sum (ten decimal places)."""
+    v = f"CAST({sql_measure(column)} AS DECIMAL(27, 10))"
+    return f"(CAST(sum({v}) AS DOUBLE) / count({v}))"
+
+
 def sql_day_first(e: str) -> str:
     """SQL that reads day-first date text, NULL when impossible or not a date."""
     y = f"regexp_extract({e}, '^{_DAY_FIRST}$', 3)"
@@ -260,10 +266,9 @@ stacked AS (
 ),
 climate AS (
   SELECT station, data AS date_text, {sql_day_first('data')} AS obs_date,
-         avg({sql_measure('tempmaxima')}) AS t_max, avg({sql_measure('tempminima')}) AS t_min,
-         avg({sql_measure('temp_comp_media')}) AS t_mean,
-         avg({sql_measure('umidade_relativa_media')}) AS humidity,
-         avg({sql_measure('velocidade_do_vento_media')}) AS wind
+         {sql_mean('tempmaxima')} AS t_max, {sql_mean('tempminima')} AS t_min,
+         {sql_mean('temp_comp_media')} AS t_mean, {sql_mean('umidade_relativa_media')} AS humidity,
+         {sql_mean('velocidade_do_vento_media')} AS wind
   FROM stacked GROUP BY station, data
 ),
 subsystem_daily AS (
