@@ -136,3 +136,19 @@ def test_golden_series(spark, extra):
                r["t_ewma"])
         for g, e in zip(got, s[4:]):
             assert (g is None and e is None) or abs(g - e) < 5e-6, (s[0], got, s[4:])
+
+
+def test_null_state_gets_national_holidays_but_not_regional_ones(spark):
+    national, fixed, regional = _calendar_inputs(spark)
+    states = spark.createDataFrame([("RJ",), (None,)], "state string")
+    cal = WD.build_holiday_calendar(national, fixed, regional, WD.distinct_states(states, extra=()), 2016, 2016)
+    got = sorted(((r["state"] or ""), r["obs_date"].isoformat()) for r in cal.collect())
+    nat = ["2016-01-01", "2016-02-09", "2016-02-29"]
+    assert got == sorted([("", d) for d in nat] + [("RJ", d) for d in nat] + [("RJ", "2016-01-20")])
+
+
+def test_blank_and_empty_files_give_no_rows(spark):
+    rows = [("blank.txt", 1, "   "), ("blank.txt", 2, "\r"), ("blank.txt", 3, "")]
+    df = spark.createDataFrame(rows, schemas.REPORT_LINES)
+    assert R.read_station_reports(df, ["data"]).count() == 0
+    assert R.report_lines(df).count() == 0
