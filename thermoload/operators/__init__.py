@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: joins, aggregation, windows, curves."""

@@ -1,0 +1 @@
+"""Arriving data: the incremental climate store and report-line streams."""
