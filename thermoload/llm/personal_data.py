@@ -215,16 +215,15 @@ def redact(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the one that starts first is replaced and the rest of the others with it.
     """
-    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
+    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text_hash")]
     spans = (
         find_personal_data(docs.select(*key, "text"))
         .where(F.size("found") > 0)
-        .groupBy("_id", "_hash")
+        .groupBy("_id", "_text_hash")
         .agg(F.first("found").alias("_found"))
     )
-    joined = docs.withColumn("_hash", F.xxhash64("text")).join(
-        spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (docs["text"].isNotNull()) & (F.col("_hash") == spans["_hash"]), "left"
-    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    joined = docs.join(spans, same, "left")
     tags = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = F.col("text")
 
