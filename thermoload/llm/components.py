@@ -12,23 +12,27 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node reachable) for every node of the edges ``a``, ``b`` (long).
 
     Each step links a node's larger neighbours to its smallest one, then its
-    smaller neighbours; when nothing changes every node points to its root.
+    smaller neighbours, until every node points to its root.
     The graph is written out after each step, so lost executors cost one step.
     """
     work_root(edges.sparkSession)
     links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            break
-        before = state
+    while not _is_forest_of_stars(links):
         both = links.union(links.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
-        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         links = small.union(lowest).distinct().checkpoint()
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     )
+
+
+def _is_forest_of_stars(links: DataFrame) -> bool:
+    """True when every larger node has one link and every smaller one is a root."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("v", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return not nodes.where("up > 1 or (up = 1 and down = 1)").head(1)

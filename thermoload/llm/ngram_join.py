@@ -195,6 +195,7 @@ def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     tile = F.explode(F.when(F.array_contains("shared", spread), everywhere).otherwise(own)).alias("tile")
     links = _linked(placed.select("family", "set_id", "label", "grams", tile), percent).checkpoint()
 
+    roots = links.select(F.col("a").alias("set_id"), F.col("b").alias("root"))
     if cut.head(1):
         # Sets of a cut family that are not in its main group meet every tile; pairs inside the main group are linked.
         groups = components(links).withColumnRenamed("node", "set_id")
@@ -216,8 +217,8 @@ def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         right = rest.select("family", "set_id", "label", "grams", F.explode(everywhere).alias("part"), block.alias("block"))
         tiles = left.union(right).withColumn("tile", F.struct("part", "block"))
         links = links.union(_linked(tiles, percent)).checkpoint()
+        roots = components(links).withColumnRenamed("node", "set_id")
 
-    roots = components(links).withColumnRenamed("node", "set_id")
     grouped = signed.select("doc_id", "n_shingles", "set_id").join(roots, "set_id", "left")
     # Documents without a set stand alone; the others take the smallest id of their group.
     group = F.coalesce("root", "set_id")
