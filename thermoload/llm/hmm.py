@@ -151,6 +151,18 @@ def _improve(docs: DataFrame, model: Model) -> Model:
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
+def _common_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, as many whole steps of frequency as ``COMMON_WORDS`` has room for."""
+    step = F.floor(F.log2("c") * 4)
+    room, least = COMMON_WORDS, None
+    for n, words in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= words
+        if room < 0:
+            break
+        least = n
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Log10 probabilities of every text under a model of the ``training`` texts.
 
@@ -173,7 +185,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         model = _improve(training, model)
     # A word's share of its class is (c + 1) / (class tokens + class words + 1); the divisor joins the emission.
     model.emit = model.emit / (totals + kinds + 1)[:, None]
-    common = counts.orderBy(F.desc("c"), "word").limit(COMMON_WORDS).select("word", "c").toPandas().sort_values("word")
+    common = _common_words(counts).select("word", "c").toPandas().sort_values("word")
     shared = spark.sparkContext.broadcast((model, common["word"].to_numpy(np.int64), common["c"].to_numpy(np.int64)))
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     kept = [c for c in docs.columns if c not in (*added, "text")]
