@@ -152,3 +152,11 @@ def test_blank_and_empty_files_give_no_rows(spark):
     df = spark.createDataFrame(rows, schemas.REPORT_LINES)
     assert R.read_station_reports(df, ["data"]).count() == 0
     assert R.report_lines(df).count() == 0
+
+
+def test_readings_beyond_the_exact_decimal_keep_their_value(spark):
+    header = MAIN[3]
+    # Values made up for the test: far too large, and with too many places.
+    main = [header, "1001;04/01/2016;0000;1e20;1e-12;24;80;2;", "1001;04/01/2016;0100;2e20;;26;80;2;"]
+    got = _climate(spark, _lines(spark, "m.txt", main), _lines(spark, "t.txt", TEMPS[:2]), _lines(spark, "h.txt", HUMID[:2]))
+    assert got == {(1001, "04/01/2016"): (1.5e20, 1e-12, 25.0, 80.0, 2.0)}

@@ -12,7 +12,8 @@ is a partial (map-side) aggregation, and sums can be added batch by batch.
 Sums are exact decimals (ten decimal places), so a mean is the correctly
 rounded quotient of the exact sum and does not depend on the order in which
 tasks add up readings; a day whose readings average exactly 25.0 is never
-25.000000000000004.
+25.000000000000004.  Readings that such a decimal cannot hold exactly (very
+large ones, or with more places) are summed as doubles beside it.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ _MEASURE = dict(zip(R.ALL_MEASURES, schemas.MEASURES))
 # Exact sums: a reading as a decimal, and a stored sum.
 VALUE_DECIMAL = T.DecimalType(27, 10)
 SUM_DECIMAL = T.DecimalType(38, 10)
+# Larger readings are summed as doubles, so that sums of a hundred million readings fit the decimal.
+MAX_DECIMAL = 1e9
 
 
 def _sum_count_fields(measures) -> list[T.StructField]:
     out = []
     for m in measures:
-        out += [T.StructField(f"s_{m}", SUM_DECIMAL), T.StructField(f"c_{m}", T.LongType())]
+        out += [T.StructField(f"s_{m}", SUM_DECIMAL), T.StructField(f"x_{m}", T.DoubleType()), T.StructField(f"c_{m}", T.LongType())]
     return out
 
 
@@ -51,16 +54,22 @@ SUPP_SCHEMA = T.StructType([
 
 
 def _parsed(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys, feed and every measure parsed once, as an exact decimal."""
+    """Keys, feed and every measure parsed once: an exact decimal, or a double in ``x_`` where none fits."""
     present = [m for m in R.ALL_MEASURES if m in readings.columns]
-    return readings.select(*keys, "feed", *[parse_measure(F.col(m)).cast(VALUE_DECIMAL).alias(m) for m in present])
+    values = readings.select(*keys, "feed", *[parse_measure(F.col(m)).alias(m) for m in present])
+    columns = []
+    for m in present:
+        decimal = F.when(F.abs(m) < MAX_DECIMAL, F.col(m).try_cast(VALUE_DECIMAL))
+        exact = F.coalesce(decimal.cast("double") == F.col(m), F.lit(False))
+        columns += [F.when(exact, decimal).alias(m), F.when(~exact, F.col(m)).alias(f"x_{m}")]
+    return values.select(*keys, "feed", *columns)
 
 
 def _sums(measures, cond=None):
     out = []
     for m in measures:
-        v = F.col(m) if cond is None else F.when(cond, F.col(m))
-        out += [F.sum(v).cast(SUM_DECIMAL).alias(f"s_{m}"), F.count(v).alias(f"c_{m}")]
+        v, x = (F.col(c) if cond is None else F.when(cond, F.col(c)) for c in (m, f"x_{m}"))
+        out += [F.sum(v).cast(SUM_DECIMAL).alias(f"s_{m}"), F.sum(x).alias(f"x_{m}"), (F.count(v) + F.count(x)).alias(f"c_{m}")]
     return out
 
 
@@ -97,14 +106,16 @@ def climate_from_state(main: DataFrame, supp: DataFrame) -> DataFrame:
     for m in R.ALL_MEASURES:
         f = f_t if m in R.TEMPERATURE_MEASURES else f_h
         scaled = (F.col(f"s_{m}").cast(VALUE_DECIMAL) * f.cast("decimal(10,0)")).cast(SUM_DECIMAL)
-        cols += [scaled.alias(f"s_{m}"), (F.col(f"c_{m}") * f).alias(f"c_{m}")]
+        cols += [scaled.alias(f"s_{m}"), (F.col(f"x_{m}") * f).alias(f"x_{m}"), (F.col(f"c_{m}") * f).alias(f"c_{m}")]
     supp_c = supp.select("station", "data", *cols)
     both = main.select(*MAIN_SCHEMA.fieldNames()).unionByName(supp_c)
     agg = both.groupBy("station", "data").agg(
         *[F.sum(f"s_{m}").cast(SUM_DECIMAL).alias(f"s_{m}") for m in R.ALL_MEASURES],
-        *[F.sum(f"c_{m}").alias(f"c_{m}") for m in R.ALL_MEASURES],
+        *[F.sum(f"{part}_{m}").alias(f"{part}_{m}") for part in "xc" for m in R.ALL_MEASURES],
     )
-    mean = {m: F.col(f"s_{m}").cast("double") / F.col(f"c_{m}") for m in R.ALL_MEASURES}
+    zero = F.lit(0.0)
+    total = {m: F.coalesce(F.col(f"s_{m}").cast("double"), zero) + F.coalesce(f"x_{m}", zero) for m in R.ALL_MEASURES}
+    mean = {m: total[m] / F.col(f"c_{m}") for m in R.ALL_MEASURES}
     return agg.select(
         "station", F.col("data").alias("date_text"), parse_day_first(F.col("data")).alias("obs_date"),
         *[F.when(F.col(f"c_{m}") > 0, mean[m]).alias(_MEASURE[m]) for m in R.ALL_MEASURES],
@@ -116,7 +127,8 @@ def main_rows(readings: DataFrame) -> DataFrame:
     main = _parsed(readings.where(F.col("feed") == R.MAIN_FEED), ["station", "data"])
     cols = []
     for m in R.ALL_MEASURES:
-        cols += [F.col(m).cast(SUM_DECIMAL).alias(f"s_{m}"), F.col(m).isNotNull().cast("long").alias(f"c_{m}")]
+        some = F.coalesce(m, f"x_{m}").isNotNull()
+        cols += [F.col(m).cast(SUM_DECIMAL).alias(f"s_{m}"), F.col(f"x_{m}"), some.cast("long").alias(f"c_{m}")]
     return main.select("station", "data", *cols)
 
 

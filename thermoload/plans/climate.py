@@ -127,6 +127,10 @@ def extract_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, dataset_path(spark, folder, "city_extract"))
 
 
+def headerless_table(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, dataset_path(spark, folder, "headerless_files"))
+
+
 def write_snapshot(table: VersionedTable, df: DataFrame) -> str:
     """Store the station-day table as a new version, partitioned by year."""
     return write_year_partitioned(table, df.select(*schemas.CLIMATE_LOAD.fieldNames()))
@@ -158,17 +162,17 @@ def write_city_extract(df: DataFrame, table: VersionedTable, cities: Sequence[st
 def run_ingest(spark: SparkSession, folder: str) -> dict[str, object]:
     """The whole ingest job: parse feeds, join sheets, store snapshot and extract.
 
-    Returns a small report: the stored versions and the files that have no
-    header line (and so gave no rows).
+    Files without a header line gave no rows; all of them are listed in a table of
+    their own beside the snapshot.  Returns the stored versions.
     """
     snap = snapshot_table(spark, folder)
     version = write_snapshot(snap, climate_load(spark, folder))
     stored = read_snapshot(snap)
     extract_version = write_city_extract(stored, extract_table(spark, folder))
-    headerless = R.files_without_header(all_feed_lines(spark, folder))
-    missing = [f"{r['feed']}:{r['file_name']}" for r in headerless.limit(1000).collect()]
+    skipped = headerless_table(spark, folder)
+    skipped_version = skipped.write(R.files_without_header(all_feed_lines(spark, folder)).select("feed", "file_name"))
     release_cached()
-    return {"snapshot_version": version, "extract_version": extract_version, "files_without_header": missing}
+    return {"snapshot_version": version, "extract_version": extract_version, "headerless_version": skipped_version}
 
 
 def ensure_snapshot(spark: SparkSession, folder: str) -> VersionedTable:
