@@ -56,7 +56,7 @@ SENTENCES = [
     ("otherLicence", r"(licen[cs]ed|released|distributed|available) under .*licen[cs]e"),
 ]
 
-# Licence and the identifiers that prove it, in this order; each may be followed by sentences a "+" allows.
+# Licence and the identifiers that prove it, in this order; warranty and liability sentences may stand between them.
 RULES = [
     ("MIT", ["mitGrant", "noticeKept", "asIs"]),
     ("MIT", ["mitGrant", "noticeKept"]),
