@@ -441,7 +441,7 @@ def loess_rows(keyvals, x, y, points_n=GRID_POINTS, span=SPAN):
     rows = []
     for k in range(points_n):
         if not okg[k]:
-            rows.append((*keyvals, k + 1, float(grid[k]), None, None, None, None, "loess", n, edf))
+            rows.append((*keyvals, k + 1, float(grid[k]), None, None, None, None, "loess", n, None))
             continue
         fit = float(Lg[k] @ y)
         if sigma is None:

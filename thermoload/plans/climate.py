@@ -10,6 +10,7 @@ job reads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,11 @@ from thermoload.functions.parsing import truncate_to_date
 from thermoload.operators import prepare as P
 from thermoload.operators.daily import daily_climate_from_readings
 from thermoload.operators.joins import release_cached
-from thermoload.plans.inputs import STATION_SHEET, SUBSYSTEM_LOAD_SHEET, all_feed_lines, sheet
+from thermoload.plans.inputs import SNAPSHOT_INPUTS, STATION_SHEET, SUBSYSTEM_LOAD_SHEET, all_feed_lines, sheet
 from thermoload.plans.reports import REPORT_CTE, feed_readings, sql_trim
 from thermoload.sources import reports as R
 from thermoload.sources.store import VersionedTable, read_year_range, write_year_partitioned
-from thermoload.storage import dataset_path
+from thermoload.storage import dataset_path, inputs_state
 
 READING_KEYS = ["station", "data", "hora"]
 
@@ -119,16 +120,20 @@ def climate_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def snapshot_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, dataset_path(spark, folder, "climate_load_snapshot"))
+@dataclass(frozen=True)
+class IngestTables:
+    """Tables that the ingest job stores for one state of its input files."""
 
+    snapshot: VersionedTable
+    extract: VersionedTable
+    headerless: VersionedTable
 
-def extract_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, dataset_path(spark, folder, "city_extract"))
 
-
-def headerless_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, dataset_path(spark, folder, "headerless_files"))
+def ingest_tables(spark: SparkSession, folder: str) -> IngestTables:
+    """Where the ingest job stores its tables for the input files as they are now."""
+    root = dataset_path(spark, folder, f"ingest/{inputs_state(spark, folder, SNAPSHOT_INPUTS)}")
+    names = ("climate_load_snapshot", "city_extract", "headerless_files")
+    return IngestTables(*[VersionedTable(spark, f"{root}/{name}") for name in names])
 
 
 def write_snapshot(table: VersionedTable, df: DataFrame) -> str:
@@ -159,50 +164,42 @@ def write_city_extract(df: DataFrame, table: VersionedTable, cities: Sequence[st
     return table.write(P.filter_members(df, "municipality", cities))
 
 
-def run_ingest(spark: SparkSession, folder: str) -> dict[str, object]:
+def run_ingest(spark: SparkSession, folder: str) -> IngestTables:
     """The whole ingest job: parse feeds, join sheets, store snapshot and extract.
 
     Files without a header line gave no rows; all of them are listed in a table of
-    their own beside the snapshot.  Returns the stored versions.
+    their own beside the snapshot.  Returns the stored tables.
     """
-    snap = snapshot_table(spark, folder)
-    version = write_snapshot(snap, climate_load(spark, folder))
-    stored = read_snapshot(snap)
-    extract_version = write_city_extract(stored, extract_table(spark, folder))
-    skipped = headerless_table(spark, folder)
-    skipped_version = skipped.write(R.files_without_header(all_feed_lines(spark, folder)).select("feed", "file_name"))
+    tables = ingest_tables(spark, folder)
+    skipped = R.files_without_header(all_feed_lines(spark, folder)).select("feed", "file_name")
+    tables.headerless.write(skipped)
+    write_snapshot(tables.snapshot, climate_load(spark, folder))
+    write_city_extract(read_snapshot(tables.snapshot), tables.extract)
     release_cached()
-    return {"snapshot_version": version, "extract_version": extract_version, "headerless_version": skipped_version}
+    return tables
 
 
-def ensure_snapshot(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored snapshot of an input folder, running the ingest job if none exists."""
-    snap = snapshot_table(spark, folder)
-    if not snap.exists():
-        run_ingest(spark, folder)
-    return snap
+def ensure_ingest(spark: SparkSession, folder: str) -> IngestTables:
+    """The stored tables of an input folder, running the ingest job unless it ran on the same files."""
+    tables = ingest_tables(spark, folder)
+    return tables if tables.extract.exists() else run_ingest(spark, folder)
 
 
 def climate_load_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest job and return the stored station-day snapshot."""
-    run_ingest(spark, folder)
-    return read_snapshot(snapshot_table(spark, folder))
+    return read_snapshot(run_ingest(spark, folder).snapshot)
 
 
 def city_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the five main cities, as stored by the ingest job."""
-    ensure_snapshot(spark, folder)
-    table = extract_table(spark, folder)
-    if not table.exists():
-        write_city_extract(read_snapshot(snapshot_table(spark, folder)), table)
-    return table.read(schema=schemas.CLIMATE_LOAD)
+    return ensure_ingest(spark, folder).extract.read(schema=schemas.CLIMATE_LOAD)
 
 
 def snapshot_year_slice(
     spark: SparkSession, folder: str, first_year: int | None = 2010, last_year: int | None = 2015
 ) -> DataFrame:
     """Stored snapshot rows of an inclusive year range, read by partition."""
-    return read_snapshot(ensure_snapshot(spark, folder), first_year, last_year, all_rows=False)
+    return read_snapshot(ensure_ingest(spark, folder).snapshot, first_year, last_year, all_rows=False)
 
 
 def stored_snapshot(spark: SparkSession, folder: str, first_year: int | None = None) -> DataFrame:
@@ -211,7 +208,7 @@ def stored_snapshot(spark: SparkSession, folder: str, first_year: int | None = N
     With ``first_year`` only dated rows from that year on are read, and only
     their year folders are listed.
     """
-    return read_snapshot(ensure_snapshot(spark, folder), first_year, None, all_rows=first_year is None)
+    return read_snapshot(ensure_ingest(spark, folder).snapshot, first_year, None, all_rows=first_year is None)
 
 
 # Plain SQL (DuckDB) stating the same results, run by the tests -----------------

@@ -23,6 +23,12 @@ NATIONAL_HOLIDAYS_SHEET = "national_holidays"
 FIXED_HOLIDAYS_SHEET = "fixed_holidays"
 REGIONAL_HOLIDAYS_SHEET = "regional_holidays"
 
+# Tables that the stored snapshot and the stored effect table are computed from.
+SNAPSHOT_INPUTS = (*FEED_TABLES.values(), STATION_SHEET, SUBSYSTEM_LOAD_SHEET)
+EFFECT_INPUTS = (
+    *SNAPSHOT_INPUTS, STATE_LOAD_SHEET, NATIONAL_HOLIDAYS_SHEET, FIXED_HOLIDAYS_SHEET, REGIONAL_HOLIDAYS_SHEET
+)
+
 
 def feed_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Lines of one feed's report table, tagged with the feed name."""

@@ -31,6 +31,7 @@ from thermoload.operators.prepare import attach_state_load
 from thermoload.operators.smoothing import MeanSpec, month_chunk, series_means
 from thermoload.plans.climate import CLIMATE_CTE, stored_snapshot, subsystem_daily_load
 from thermoload.plans.inputs import (
+    EFFECT_INPUTS,
     FIXED_HOLIDAYS_SHEET,
     NATIONAL_HOLIDAYS_SHEET,
     REGIONAL_HOLIDAYS_SHEET,
@@ -38,7 +39,7 @@ from thermoload.plans.inputs import (
 )
 from thermoload.plans.quality import STATE_DAILY_LOAD_CTE, state_daily_load
 from thermoload.sources.store import VersionedTable, read_year_range, write_year_partitioned
-from thermoload.storage import dataset_path
+from thermoload.storage import dataset_path, inputs_state
 
 DEFAULT_MUNICIPALITY = "RIO DE JANEIRO"
 MILD_BAND = (20.0, 25.0)
@@ -205,16 +206,19 @@ def temperature_effect_frame(spark: SparkSession, folder: str, municipality: str
 
 
 def effect_table(spark: SparkSession, folder: str, municipality: str | None) -> VersionedTable:
+    """Where the model job stores its table for the input files as they are now."""
     label = "all" if municipality is None else "m-" + municipality.encode("utf-8").hex()
-    return VersionedTable(spark, dataset_path(spark, folder, f"temperature_effect/{label}"))
+    state = inputs_state(spark, folder, EFFECT_INPUTS)
+    return VersionedTable(spark, dataset_path(spark, folder, f"temperature_effect/{state}/{label}"))
 
 
-def run_model(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY) -> str:
+def run_model(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY) -> VersionedTable:
     """Compute the temperature-effect table and store it, partitioned by year."""
+    table = effect_table(spark, folder, municipality)
     df = temperature_effect_frame(spark, folder, municipality).select(*schemas.TEMPERATURE_EFFECT.fieldNames())
-    version = write_year_partitioned(effect_table(spark, folder, municipality), df)
+    write_year_partitioned(table, df)
     release_cached()
-    return version
+    return table
 
 
 def stored_effect(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY,
@@ -222,14 +226,13 @@ def stored_effect(spark: SparkSession, folder: str, municipality: str | None = D
     """The stored temperature-effect table (computed first if needed), by year range."""
     table = effect_table(spark, folder, municipality)
     if not table.exists():
-        run_model(spark, folder, municipality)
+        table = run_model(spark, folder, municipality)
     return read_year_range(table, schemas.TEMPERATURE_EFFECT, first_year, last_year)
 
 
 def temperature_effect(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY) -> DataFrame:
     """Flagship job: run the model, store its table and return it."""
-    run_model(spark, folder, municipality)
-    return stored_effect(spark, folder, municipality)
+    return read_year_range(run_model(spark, folder, municipality), schemas.TEMPERATURE_EFFECT)
 
 
 def mild_load_baseline(spark: SparkSession, folder: str, municipality: str | None = DEFAULT_MUNICIPALITY,

@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Version of the on-disk layout of written tables.  Stored tables live in a
 # folder that carries it together with a digest of the package's code, so a
@@ -80,6 +82,19 @@ def dataset_path(spark: SparkSession, source_folder: str, name: str) -> str:
     return f"{work_root(spark)}/thermoload-v{LAYOUT_VERSION}-{code_digest()}/{digest}/{name}"
 
 
+def inputs_state(spark: SparkSession, folder: str, names: Sequence[str]) -> str:
+    """Digest of the files (path, size, modification time) behind input tables.
+
+    A stored table whose location carries it is never read again once a file
+    of its inputs is added, removed or replaced.  File contents are not read.
+    """
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    total = files.agg(F.count("*").alias("n"), F.sum(one).alias("total")).first()
+    return hashlib.sha1(f"{total['n']}:{total['total']}".encode()).hexdigest()[:16]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a committed dataset (with a ``_SUCCESS`` marker) exists at ``path``."""
     jvm = spark.sparkContext._jvm
