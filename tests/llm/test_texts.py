@@ -34,6 +34,40 @@ def test_licence_rules_take_full_texts_before_notices(spark):
     assert got == {0: [], 1: [], 2: [], 3: ["MIT"], 4: ["MIT"], 5: ["GPL-3.0", "CC-BY-NC"]}
 
 
+def test_licence_names_and_versions_behind_colons_and_semicolons(spark):
+    gnu = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} as published by the\nFree Software "
+        "Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:\n * Redistributions of source code must retain the notice;\n"
+        " * Redistributions in binary form must reproduce the notice."
+    )
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy, subject to these conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies."
+    )
+    expected = {
+        gnu.format("General Public License", 2): ["GPL-2.0"],
+        gnu.format("General Public License", 3): ["GPL-3.0"],
+        gnu.format("Lesser General Public License", 2.1): ["LGPL-2.1"],
+        "// SPDX-License-Identifier: MIT\n#include <a.h>": ["MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0 OR EUPL-1.2)\nimport a": ["GPL-2.0", "EUPL-1.2"],
+        "Name: a\nLicense: MIT\nAuthor: b": ["MIT"],
+        "License: Apache 2.0": ["Apache-2.0"],
+        "License: unclear": [],
+        "Under the MIT License; parts under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "GNU General Public License version 2; Mozilla Public License version 3": ["GPL-2.0"],
+        bsd: ["BSD-2-Clause"],
+        mit: ["MIT"],
+        "All rights reserved; see the file LICENSE for details.": ["all-rights-reserved", "unknown-licence"],
+        "The data are in the public domain; the code has the MIT License.": ["public-domain", "MIT"],
+    }
+    got = {r.doc_id: r.licences for r in licences.scan_licences(_docs(spark, list(expected))).collect()}
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_ngram_join_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "TILE_SETS", 10)
     rng = np.random.default_rng(1)
