@@ -138,6 +138,16 @@ def test_words_after_a_telling_context_are_personal_data(spark):
     assert [(s.start, s.kind) for s in rows[40].found] == [(16, 0)] and not rows[41].found
 
 
+def test_found_identifiers_lead_to_further_ones_and_are_marked_everywhere(spark):
+    # Addresses and numbers are made up for the test.
+    texts = [f"my account mail user{i}@example.org today" for i in range(60)]
+    texts += [f"my account mail 9988770{i} today" for i in range(8)] + [f"the customer reference 9988770{i} today" for i in range(8)]
+    last = ["the customer reference 55443322 today", "see (99887701), please", "my account mail (415) 555 2671 today", "in 2020 415-555-2671.", "sum 11223344"]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(_docs(spark, texts + last)).collect()}
+    found = [[t[s.start : s.end] for s in rows[len(texts) + i].found] for i, t in enumerate(last)]
+    assert found == [["55443322"], ["(99887701"], ["(415) 555 2671"], ["415-555-2671"], []]
+
+
 def test_mix_reaches_the_targets_of_each_source(spark):
     rng = np.random.default_rng(3)
     names = [None, "a", "b", "c"]

@@ -4,8 +4,9 @@ Four formats are sure: e-mail addresses, IP addresses, payment cards and
 phone numbers.  Their occurrences are seeds.  The two words before a seed
 form a pattern; patterns and the number-like words they precede make a
 graph.  Patterns that mostly precede personal data raise the score of other
-words they precede, which in turn raise further patterns.  Words with a high
-final score are personal data too.
+words they precede, which in turn raise these patterns.  Words with a high
+final score are personal data too, wherever they occur.  They become seeds, whose
+contexts form further patterns, until no new words are found.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ROUNDS = 3
 # A pattern counts once it precedes this many different seeds; a word is accepted from this score on.
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
+# Spaced groups of digits are read as one number up to this many digits, the most that a bank account number has.
+MAX_DIGITS = 34
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
@@ -83,13 +86,31 @@ def _context(text: str, start: int) -> str:
 
 
 def _candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Number-like words that no sure format covers."""
-    found, i = [], 0
+    """Words and spaced numbers that could identify someone and that no sure format covers.
+
+    A word needs an at sign or six digits, a number six digits in all its groups.
+    Any group may be a number's first, as a year or a count can stand before it.
+    """
+    words, i = [], 0
     ends = sorted((s, e) for s, _, e in spans)
-    for start, end in _marked_words(text):
+    for start, end, stop in _marked_words(text):
         while i < len(ends) and ends[i][1] <= start:
             i += 1
         if i == len(ends) or ends[i][0] >= end:
+            word = text[start:end]
+            words.append((start, end, stop, len(_NOT_DIGIT.sub("", word)), "@" in word, bool(_GROUP.fullmatch(word))))
+    found = []
+    for at, (start, end, stop, digits, address, group) in enumerate(words):
+        if address or digits >= 6:
+            found.append((start, end))
+        last = at
+        while group and last + 1 < len(words):
+            following = words[last + 1]
+            open_end = text[end:stop] in ("", ")") and text[stop : stop + 1] in (" ", "\t")
+            if not (open_end and following[0] == stop + 1 and following[5] and digits + following[3] <= MAX_DIGITS):
+                break
+            last, end, stop, digits = last + 1, following[1], following[2], digits + following[3]
+        if last > at and digits >= 6:
             found.append((start, end))
     return found
 
@@ -97,20 +118,26 @@ def _candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
 # From the first digit or at sign of a word to its end.
 _MARKED = re.compile(r"[0-9@][^\x20\x09-\x0D]*")
 _SPACES = " \t\n\x0b\x0c\r"
+# A group of a spaced number; the first of an account number may begin with its country.
+_GROUP = re.compile(r"[(+]*[A-Za-z]{0,2}[0-9][0-9()/.-]*")
+_MARKS = re.compile(r"[\W_]+")
 
 
-def _marked_words(text: str) -> Iterator[tuple[int, int]]:
-    """Words that could identify someone: with an at sign or at least six digits."""
+def _marked_words(text: str) -> Iterator[tuple[int, int, int]]:
+    """Words with a digit or an at sign: start, end without closing marks, and end."""
     for m in _MARKED.finditer(text):
         start = m.start()
         while start and text[start - 1] not in _SPACES:
             start -= 1
-        word = text[start : m.end()]
-        if "@" in word or len(_NOT_DIGIT.sub("", word)) >= 6:
-            end = m.end()
-            while end - 1 > start and text[end - 1] in ".,;:!?)":
-                end -= 1
-            yield start, end
+        end = m.end()
+        while end - 1 > start and text[end - 1] in ".,;:!?)":
+            end -= 1
+        yield start, end, m.end()
+
+
+def _plain(word: str) -> str:
+    """A candidate as it is compared: numbers are the same however they are grouped or enclosed."""
+    return word.lower().lstrip("(<[\"'") if "@" in word else _MARKS.sub("", word.lower())
 
 
 def mark_spans(docs: DataFrame) -> DataFrame:
@@ -128,7 +155,7 @@ def mark_spans(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 spans = known_spans(text)
                 known.append([(s, k, e, text[s:e].lower(), _context(text, s)) for s, k, e in spans])
-                others.append([(s, -1, e, text[s:e].lower(), _context(text, s)) for s, e in _candidates(text, spans)])
+                others.append([(s, -1, e, _plain(text[s:e]), _context(text, s)) for s, e in _candidates(text, spans)])
             columns = {c: batch.column(c) for c in kept}
             columns |= {"known": _structs(known, kinds), "others": _structs(others, kinds)}
             yield pa.RecordBatch.from_pydict(columns)
@@ -142,20 +169,36 @@ def _structs(rows: list[list[tuple]], kind: pa.DataType) -> pa.Array:
 
 
 def learn_identifiers(marked: DataFrame) -> DataFrame:
-    """Unseen identifiers: ``context``, ``value``, ``kind`` and ``score``, from a scored pattern graph.
+    """Unseen identifiers: ``value``, ``kind`` and ``score``, from scored pattern graphs.
+
+    Words accepted in one graph are seeds of the next, with all their contexts,
+    until a graph accepts none.
+    """
+    known = marked.select(F.explode("known").alias("s")).select("s.context", "s.value", "s.kind")
+    seeds = known.where("context != ''").distinct().checkpoint()
+    others = (
+        marked.select(F.explode("others").alias("s")).select("s.context", "s.value").where("context != ''").distinct().checkpoint()
+    )
+    accepted = None
+    while True:
+        fresh = _accepted_words(seeds, others).checkpoint()
+        accepted = fresh if accepted is None else accepted.union(fresh)
+        if fresh.isEmpty():
+            return accepted
+        seeds = seeds.union(others.join(fresh, "value").select("context", "value", "kind")).checkpoint()
+        others = others.join(fresh, "value", "left_anti").checkpoint()
+
+
+def _accepted_words(seeds: DataFrame, others: DataFrame) -> DataFrame:
+    """Words of ``others`` that patterns of the seeds mark as personal data.
 
     A pattern's score for a kind is the mean score of the different words it
     precedes, counted with one word of score 0 more; a word's score is that of its
     best pattern.  Seeds have score 1.
     """
-    known = marked.select(F.explode("known").alias("s")).select("s.context", "s.value", "s.kind")
-    seeds = known.where("context != ''").distinct().withColumn("score", F.lit(1.0))
     patterns = seeds.groupBy("context", "kind").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= MIN_SEEDS)
-    others = (
-        marked.select(F.explode("others").alias("s")).select("s.context", "s.value").where("context != ''").distinct()
-    )
-    # Only words that follow a pattern take part; the graph is cut off from the texts here.
-    graph = others.join(patterns.select("context", "kind", "n_seeds"), "context").withColumn("score", F.lit(0.0)).checkpoint()
+    # Only words that follow a pattern take part.
+    graph = others.join(patterns, "context").withColumn("score", F.lit(0.0)).checkpoint()
     wrong = seeds.groupBy("context").agg(F.count("*").alias("n_all"))
     sizes = patterns.join(wrong, "context").checkpoint()
     for _ in range(ROUNDS):
@@ -164,9 +207,9 @@ def learn_identifiers(marked: DataFrame) -> DataFrame:
         scored = sizes.join(found, ["context", "kind"], "left").select("context", "kind", mean.alias("pattern_score"))
         values = graph.join(scored, ["context", "kind"]).groupBy("value", "kind").agg(F.max("pattern_score").alias("score"))
         graph = graph.drop("score").join(values, ["value", "kind"]).checkpoint()
-    best = graph.where(F.col("score") >= MIN_SCORE).groupBy("context", "value")
+    best = graph.where(F.col("score") >= MIN_SCORE).groupBy("value")
     return best.agg(F.max(F.struct("score", (-F.col("kind")).alias("order"))).alias("b")).select(
-        "context", "value", (-F.col("b.order")).alias("kind"), "b.score"
+        "value", (-F.col("b.order")).alias("kind"), "b.score"
     )
 
 
@@ -183,8 +226,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     accepted = learn_identifiers(marked)
     extra = (
         marked.select("_row", F.explode("others").alias("s"))
-        .select("_row", "s.start", "s.end", "s.context", "s.value")
-        .join(accepted, ["context", "value"])
+        .select("_row", "s.start", "s.end", "s.value")
+        .join(accepted, "value")
+        .groupBy("_row", "start")
+        .agg(F.max(F.struct("end", "kind")).alias("s"))
+        .select("_row", "start", "s.kind", "s.end")
         .groupBy("_row")
         .agg(F.collect_list(F.struct("start", "kind", "end")).alias("extra"))
     )
