@@ -57,6 +57,8 @@ def test_licence_names_and_versions_behind_colons_and_semicolons(spark):
         "Name: a\nLicense: MIT\nAuthor: b": ["MIT"],
         "License: Apache 2.0": ["Apache-2.0"],
         "License: unclear": [],
+        "Under LGPLv3.": ["LGPL-3.0"],
+        "Under the MPL 2.0.": ["MPL-2.0"],
         "Under the MIT License; parts under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
         "GNU General Public License version 2; Mozilla Public License version 3": ["GPL-2.0"],
         bsd: ["BSD-2-Clause"],

@@ -112,7 +112,7 @@ RULES = [
 OTHER_NAMES = ["0BSD", "Artistic-2.0", "BSL-1.0", "EPL-1.0", "EPL-2.0", "PostgreSQL", "Unlicense", "WTFPL", "Zlib"]
 
 # Sentences without any of these words cannot match a phrase above.
-_CUE = r"(?i)licen[cs]e|copyright|permission|redistribution|\bGPL|SPDX|\bCC[ -]?(BY|0)|attribution|reserved|public domain|endorse|as is|warrant|liable|creative commons"
+_CUE = r"(?i)licen[cs]e|copyright|permission|redistribution|\b[AL]?GPL|\bMPL|SPDX|\bCC[ -]?(BY|0)|attribution|reserved|public domain|endorse|as is|warrant|liable|creative commons"
 # Sentences end at a stop before white space, at a blank line, or where a line that ends in a stop does.
 # Colons and semicolons stand between a licence and its version, and end none.
 _END = r"(?<=[.!?])\s+|\n\s*\n"
