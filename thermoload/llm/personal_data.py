@@ -66,7 +66,8 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     if not _DIGIT.search(text):
         return found
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.groups()):
+        parts = [p.lstrip("0") or "0" for p in m.groups()]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGIT.sub("", m[0]) if m.end() - m.start() >= 14 else ""
@@ -287,10 +288,13 @@ def redact(docs: DataFrame) -> DataFrame:
     return joined.withColumn("text", redacted).select(*[f"`{c}`" for c in docs.columns])
 
 
+def _count(spans: str, kind: int) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def documents_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data in all ``documents``."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)
-    ]
+    counts = [_count("known", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_text("known"), 256).alias("base_sha256"), span_text("found").alias("spans"))
