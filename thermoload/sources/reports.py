@@ -119,6 +119,26 @@ def parse_report_files(files: DataFrame, columns: Sequence[str], keep_source: bo
     return parse_report_rows(after, columns, keep_source=keep_source)
 
 
+def parse_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Text readings of whole report files (``feed``, ``file_name``, ``text``), and the files that have no header.
+
+    Like :func:`parse_report_files`, but a file without a header gives one row
+    whose ``station`` is NULL, so both results come from one pass over the texts.
+    """
+    lines = F.transform(F.split("text", "\n", -1), strip_blanks)
+    header_no = F.array_position(F.transform("lines", lambda t: t.startswith(HEADER_MARKER)), True).cast("int")
+    staged = files.select("feed", "file_name", lines.alias("lines")).withColumn("header_no", header_no)
+    tokens = F.split(F.get("lines", F.col("header_no") - 1), SEPARATOR, -1)
+    body = F.slice("lines", F.col("header_no") + 1, F.greatest(F.size("lines") - F.col("header_no"), F.lit(0)))
+    rows = staged.select(
+        "feed", "file_name", normalize_names(F.slice(tokens, 1, F.size(tokens) - 1)).alias("names"),
+        F.explode(F.when(F.col("header_no") > 0, body).otherwise(F.array(F.lit(None)))).alias("line"),
+    ).withColumn("pieces", F.split("line", SEPARATOR, -1))
+    kept = rows.where(F.col("line").isNull() | station_field_ok(F.col("pieces")))
+    station = strip_blanks(F.get("pieces", 0)).try_cast("long").alias("station")
+    return kept.select("feed", "file_name", station, *[_field(c).alias(c) for c in columns])
+
+
 def _regex_quote(text: str) -> str:
     special = set(r".^$*+?{}[]\|()")
     return "".join("\\" + ch if ch in special else ch for ch in text)
