@@ -44,6 +44,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermoload.functions.arithmetic import nan_to_null
 from thermoload.storage import work_root
 
 # Positions per sub-chunk: keeps d^-63 <= 1e25 for d >= 0.4.
@@ -212,15 +213,21 @@ def ewma(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str], d
     return series_means(df, keys, order, chunk, [spec], position=None)
 
 
-def cumulative_weighted_mean(df: DataFrame, value: str, weight: str, keys: Sequence[str],
-                             order: Sequence[str], output: str = "weighted_mean") -> DataFrame:
-    """Running sum(w*x) / sum(w) from the first row to the current one.
+def cumulative_weighted_mean(df: DataFrame, value: str, weight: str, keys: Sequence[str], order: Sequence[str],
+                             chunk: Column, output: str = "weighted_mean", weight_sum: str | None = None) -> DataFrame:
+    """Running sum(w*x) / sum(w) from the first row to the current one, for weights taken from the data.
 
-    For bounded, non-negative weights; missing values get weight zero.  A
-    NULL is returned while the weight sum is zero.
+    A row counts when its value is present and its weight is positive; other
+    rows keep the mean so far, NULL while no row has counted.  The sums run in
+    chunks like all means here: both are means over the same rows, so their
+    ratio is the weighted mean.  ``weight_sum`` names an optional column for
+    sum(w), 0 while no row has counted.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    x, wt = F.col(value), F.col(weight)
-    num = F.sum(F.when(x.isNotNull(), wt * x)).over(w)
-    den = F.sum(F.when(x.isNotNull(), wt)).over(w)
-    return df.withColumn(output, F.try_divide(num, den))
+    x, w = nan_to_null(F.col(value)), nan_to_null(F.col(weight))
+    counts = x.isNotNull() & (w > 0)
+    specs = [MeanSpec("__mean_wx", w * x, counts, 1.0), MeanSpec("__mean_w", w, counts, 1.0, weight_sum="__rows")]
+    out = series_means(df, keys, order, chunk, specs, position=None)
+    out = out.withColumn(output, F.col("__mean_wx") / F.col("__mean_w"))
+    if weight_sum:
+        out = out.withColumn(weight_sum, F.coalesce(F.col("__mean_w") * F.col("__rows"), F.lit(0.0)))
+    return out.drop("__mean_wx", "__mean_w", "__rows")

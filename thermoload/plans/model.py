@@ -28,7 +28,7 @@ from thermoload.functions.arithmetic import nan_to_null, relative_deviation
 from thermoload.operators import workdays as WD
 from thermoload.operators.joins import release_cached
 from thermoload.operators.prepare import attach_state_load
-from thermoload.operators.smoothing import MeanSpec, month_chunk, series_means
+from thermoload.operators.smoothing import MeanSpec, cumulative_weighted_mean, month_chunk, series_means
 from thermoload.plans.climate import CLIMATE_CTE, stored_snapshot, subsystem_daily_load
 from thermoload.plans.inputs import (
     EFFECT_INPUTS,
@@ -295,6 +295,18 @@ def running_mean_temperature(spark: SparkSession, folder: str,
     )
 
 
+def load_weighted_running_temperature(spark: SparkSession, folder: str, municipality: str | None = None) -> DataFrame:
+    """Running mean temperature along each station's working days, each day weighing by its subsystem load.
+
+    It shows the temperature that consumption met: days of high load count more.
+    """
+    working = working_days(spark, folder, municipality)
+    out = cumulative_weighted_mean(
+        working, "t_mean", "load_gwh", SERIES_KEYS, SERIES_ORDER, month_chunk("obs_date"), weight_sum="weight_sum"
+    )
+    return out.select("station", "date_text", "obs_date", "t_mean", "load_gwh", "weighted_mean", "weight_sum")
+
+
 def subsystem_load_ewma(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially weighted mean of each subsystem's daily load for two decays."""
     load = subsystem_daily_load(spark, folder)
@@ -477,6 +489,18 @@ FROM working_means"""
 RUNNING_MEAN_TEMPERATURE_SQL = f"""WITH {effect_cte()}
 SELECT station, date_text, obs_date, t_mean, running_mean, running_count FROM working_means"""
 
+LOAD_WEIGHTED_RUNNING_TEMPERATURE_SQL = f"""WITH {effect_cte(None)},
+numbered AS (
+  SELECT *, row_number() OVER () AS rid, dense_rank() OVER (PARTITION BY station ORDER BY obs_date, date_text) AS pos,
+         CASE WHEN t_mean IS NOT NULL AND load_gwh > 0 THEN load_gwh END AS weight
+  FROM working
+),
+sums AS (
+  SELECT a.rid, sum(b.weight * b.t_mean) / sum(b.weight) AS weighted_mean, coalesce(sum(b.weight), 0) AS weight_sum
+  FROM numbered a JOIN numbered b ON a.station = b.station AND b.pos <= a.pos GROUP BY a.rid
+)
+SELECT station, date_text, obs_date, t_mean, load_gwh, weighted_mean, weight_sum FROM numbered JOIN sums USING (rid)"""
+
 SUBSYSTEM_LOAD_EWMA_SQL = """WITH s AS (
   SELECT subsystem, CAST(obs_time AS DATE) AS obs_date, load_gwh, row_number() OVER () AS rid,
          dense_rank() OVER (PARTITION BY subsystem ORDER BY CAST(obs_time AS DATE)) AS pos,
