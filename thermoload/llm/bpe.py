@@ -21,12 +21,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
+from thermoload.llm.words import release_memory
 from thermoload.session import ship_package
 from thermoload.storage import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # Encodings kept per Python worker; when full, the store starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 
 class WordEncoder:
@@ -78,7 +79,7 @@ class WordEncoder:
                     merged.append(parts[i])
                     i += 1
             parts = merged
-        if len(self._fits) > 4 * KEPT_WORDS:
+        if len(self._fits) > KEPT_WORDS:
             self._fits.clear()
         return self._fits.setdefault((left, right), parts == [left, right])
 
@@ -115,6 +116,10 @@ class WordEncoder:
             self._known[word] = np.array(ids[::-1], dtype="<u4").tobytes()
             before = text
 
+    def forget(self) -> None:
+        """Drop the encodings of words seen so far."""
+        self._known.clear()
+
     def words(self, text: str) -> list[str]:
         """Words of a text that holds no special token."""
         if not text.isascii():
@@ -198,6 +203,8 @@ def tokenize(docs: DataFrame, vocabulary: str, with_ids: bool = True) -> DataFra
                     ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                     columns["token_ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype="<i4"))
                 yield pa.RecordBatch.from_pydict(columns)
+        coder.forget()
+        release_memory()
 
     return docs.select(*[f"`{c}`" for c in kept], "text").mapInArrow(encode, schema)
 

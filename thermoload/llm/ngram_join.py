@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload.llm.components import components
-from thermoload.llm.words import mix, pieces, shingles
+from thermoload.llm.words import mix, pieces, release_memory, shingles
 from thermoload.session import ship_package
 from thermoload.storage import read_table, work_root
 
@@ -79,6 +79,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 "set_id": pa.array(ids, pa.int64()),
                 "bands": pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * n_bands, keys),
             })
+        release_memory()
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, bands array<long>"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
@@ -174,6 +175,7 @@ def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                 "n": pa.array([len(g) for g in grams], pa.int64()),
                 "grams": pa.array([g.tobytes() for g in grams], pa.binary()),
             })
+        release_memory()
 
     texts = docs.select("doc_id", "text").join(families, "doc_id").select("family", "set_id", "text")
     sets = (

@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermoload.llm.words import mix, pieces
+from thermoload.llm.words import mix, pieces, release_memory
 from thermoload.session import ship_package
 from thermoload.storage import read_table, work_root
 
@@ -125,6 +125,7 @@ def add_features(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
             values = _text_features(batch.column("text"), *shared.value)
             columns = {c: batch.column(c) for c in kept} | {c: pa.array(values[:, i]) for i, c in enumerate(FEATURES)}
             yield pa.RecordBatch.from_pydict(columns)
+        release_memory()
 
     return docs.select(*[f"`{c}`" for c in kept], "text").mapInArrow(features, schema)
 

@@ -34,6 +34,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def release_memory() -> None:
+    """Return memory of finished batches to the system; Python workers live on between stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scatter 64-bit values so that every output bit depends on every input bit."""
     x = x ^ np.uint64(seed * 0xD1342543DE82EF95 % 2**64)
@@ -82,6 +87,13 @@ class Piece:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+    def word_runs(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of words from ``first`` to ``last``, counted over the whole piece."""
+        powers, inverse = _powers(len(self.hashes) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.hashes, 9) * powers[: len(self.hashes)])])
+        return mix((sums[last + 1] - sums[first]) * inverse[first], 10)
+
+
 def pieces(texts: pa.Array) -> Iterator[Piece]:
     """Hash the words of a string column; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
