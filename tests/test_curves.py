@@ -88,3 +88,28 @@ def test_spline_penalty_is_the_integrated_squared_second_derivative():
     f2 = np.gradient(np.gradient(f, h), h)
     assert math.isclose(beta @ S @ beta, np.trapezoid(f2[5:-5] ** 2, xs[5:-5]), rel_tol=1e-5)
     np.testing.assert_allclose(C.spline_basis(knots, knots, Fp) @ beta, beta, atol=1e-12)
+
+
+def test_smoothing_reaches_the_straight_line_and_matches_a_dense_search():
+    rng = np.random.default_rng(8)
+    x = np.sort(rng.uniform(10, 35, 400))
+    knots = np.quantile(x, np.linspace(0, 1, C.KNOTS))
+    Fp, S = C._spline_matrices(knots)
+    X = C.spline_basis(x, knots, Fp)
+
+    def gcv(y, lam):
+        M = np.linalg.inv(X.T @ X + lam * S)
+        edf = np.trace(M @ X.T @ X)
+        return len(y) * ((y - X @ (M @ X.T @ y)) ** 2).sum() / (len(y) - edf) ** 2
+
+    lines = 0
+    for curve in [0, 0, 0, 0, 0, 0, 1, 1]:
+        y = 0.3 * x + curve * np.sin(x / 3) + rng.normal(size=400)
+        _, beta, edf, rss = C._gcv_fit(X.T @ X, X.T @ y, y @ y, 400, S)
+        reached = 400 * rss / (400 - edf) ** 2
+        assert reached <= min(gcv(y, 10.0**t) for t in np.arange(-4, 7, 0.1)) * (1 + 1e-6)
+        np.testing.assert_allclose(((y - X @ beta) ** 2).sum(), rss, rtol=1e-9)
+        if edf == 2:
+            lines += 1
+            np.testing.assert_allclose(X @ beta, np.polyval(np.polyfit(x, y, 1), x), atol=1e-8)
+    assert lines

@@ -284,47 +284,45 @@ def spline_statistics(points: DataFrame, knots: DataFrame, keys: Sequence[str])
 
 
 def _gcv_fit(XtX, Xty, yty, n, S):
-    """Smoothing parameter minimizing GCV; returns (M^-1, beta, edf, rss)."""
-    scale = np.trace(XtX) / max(np.trace(S), 1e-300)
-
-    def evaluate(lam):
-        M = XtX + lam * S
-        try:
-            Minv = np.linalg.inv(M)
-        except np.linalg.LinAlgError:
-            return None
-        beta = Minv @ Xty
-        edf = float(np.trace(Minv @ XtX))
-        rss = float(yty - 2 * beta @ Xty + beta @ XtX @ beta)
-        rss = max(rss, 0.0)
-        if n - edf <= 0:
-            return None
-        return n * rss / (n - edf) ** 2, Minv, beta, edf, rss
-
-    best = None
-    for t in np.arange(-12, 12.01, 0.25):
-        r = evaluate(scale * 10.0**t)
-        if r is not None and (best is None or r[0] < best[0][0]):
-            best = (r, t)
-    if best is None:
-        return None
-    lo, hi = best[1] - 0.25, best[1] + 0.25
+    """Smoothing parameter minimizing GCV; returns (M^-1, beta, edf, rss).
+
+    In the basis that makes both X'X and the penalty diagonal, a smoothing parameter
+    only shrinks each direction by a factor.  The two directions without
+    penalty are the straight lines, so an infinite parameter is a candidate like any other.
+    """
+    try:
+        root = np.linalg.inv(np.linalg.cholesky(XtX))
+    except np.linalg.LinAlgError:
+        root = np.linalg.inv(np.linalg.cholesky(XtX + 1e-12 * np.trace(XtX) * np.eye(len(XtX))))
+    penalty, turn = np.linalg.eigh(root @ S @ root.T)
+    penalty[:2] = 0.0
+    basis = root.T @ turn
+    z = basis.T @ Xty
+
+    def shrink(t):
+        return 1 / (1 + 10.0**t * penalty / penalty[-1])
+
+    def evaluate(d):
+        edf = float(d.sum())
+        rss = max(float(yty - (z * z * d * (2 - d)).sum()), 0.0)
+        return (n * rss / (n - edf) ** 2 if n > edf else math.inf), edf, rss
+
+    steps = np.arange(-12, 12.01, 0.25)
+    best = min(steps, key=lambda t: evaluate(shrink(t))[0])
+    lo, hi = best - 0.25, best + 0.25
     phi = (math.sqrt(5) - 1) / 2
-    a, b = hi - phi * (hi - lo), lo + phi * (hi - lo)
-    ra, rb = evaluate(scale * 10.0**a), evaluate(scale * 10.0**b)
     for _ in range(40):
-        if ra is None or rb is None:
-            break
-        if ra[0] < rb[0]:
-            hi, b, rb = b, a, ra
-            a = hi - phi * (hi - lo)
-            ra = evaluate(scale * 10.0**a)
+        a, b = hi - phi * (hi - lo), lo + phi * (hi - lo)
+        if evaluate(shrink(a))[0] < evaluate(shrink(b))[0]:
+            hi = b
         else:
-            lo, a, ra = a, b, rb
-            b = lo + phi * (hi - lo)
-            rb = evaluate(scale * 10.0**b)
-    cands = [best[0]] + [r for r in (ra, rb, evaluate(0.0)) if r is not None]
-    return min(cands, key=lambda r: r[0])[1:]
+            lo = a
+    line = (penalty == 0).astype(float)
+    d = min([line, shrink(best), shrink((lo + hi) / 2), np.ones(len(z))], key=lambda d: evaluate(d)[0])
+    gcv, edf, rss = evaluate(d)
+    if gcv == math.inf:
+        return None
+    return (basis * d) @ basis.T, basis @ (d * z), edf, rss
 
 
 CURVE_FIELDS = [
