@@ -96,6 +96,31 @@ def test_ngram_join_equals_brute_force(spark, monkeypatch):
     assert ngram_join.join_ngrams(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_links_exactly_at_the_threshold_are_kept_and_templates_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "CHUNK_NGRAMS", 50)
+    monkeypatch.setattr(ngram_join, "LEAST_BLOCKS", 3)
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(4000)]
+    texts, expected = [], []
+    # Single words as n-grams: 90 common ones and 5 own ones each are 90 %, with 6 own ones it is less.
+    for pair in range(40):
+        chosen = list(rng.choice(words, 102, replace=False))
+        own = 5 + pair % 2
+        first = len(texts)
+        for at in (90, 90 + own):
+            texts.append(" ".join(rng.permutation(chosen[:90] + chosen[at : at + own])))
+        expected += [first, first if own == 5 else first + 1]
+    template = [f"t{i}" for i in range(60)]
+    for page in range(50):
+        expected.append(len(texts))
+        texts.append(" ".join(template + [f"p{page}x{i}" for i in range(40)]))
+    docs = _docs(spark, texts).repartition(3)
+    got = {r.doc_id: r.component_id for r in ngram_join.join_ngrams(docs, width=1, percent=90).collect()}
+    assert [got[i] for i in range(len(texts))] == expected
+    pages = ngram_join.candidates(docs.where("doc_id >= 80"), 1, 90, ngram_join.signatures(docs, 1))
+    assert pages.count() == 0
+
+
 def test_repeated_passages_are_found_and_unique_text_is_not(spark):
     rng = np.random.default_rng(2)
     shared = _sentence(rng, 80)

@@ -1,17 +1,17 @@
 """Join documents whose sets of word n-grams are nearly equal, and group what is linked.
 
-Equal sets are one class.  Classes that share a band of min-hashes form
-families; bands are many enough that a pair at the threshold is missed with a
-probability below one in a million.  Within a family the join is exact:
-sets are put in order of size, a set is compared only with the band of sizes
-that can reach the threshold, bit counts of hashed bitmaps bound the overlap
-from above, and what is left is settled by intersecting the sorted sets.
-Large families are cut into tiles.
+Equal sets are one class.  Candidates are found without loss: a set that links
+with another has most of its n-grams in common with it, so sets with too few
+n-grams that occur elsewhere drop out at once.  Of the rest, two sets that
+link share one of their rarest n-grams; sets that do so form families.
+Within a family sets are put in order of size, a set is compared only with the
+band of sizes that can reach the threshold, bit counts of hashed bitmaps bound
+the overlap from above, and what is left is settled by intersecting the sorted
+sets.  Large families are cut into tiles.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +24,11 @@ from thermoload.llm.words import mix, pieces, release_memory, shingles
 from thermoload.session import ship_package
 from thermoload.storage import read_table, work_root
 
-BAND_ROWS = 3
-MISS = 1e-6
 BITMAP_WORDS = 32
+# N-grams are looked up in blocks of about this many; tasks gather as many before they send them.
+BLOCK_NGRAMS = 8_000_000
+LEAST_BLOCKS = 64
+CHUNK_NGRAMS = 2_000_000
 # A tile holds about this many sets and n-grams; each tile of a cut family also holds the family's first sets.
 TILE_SETS = 2_000
 TILE_NGRAMS = 4_000_000
@@ -45,46 +47,101 @@ def _set_id(grams: np.ndarray) -> int:
     return int(np.add.reduce(mix(total * np.array([1, 3, 5], dtype=np.uint64), 4)).view(np.int64))
 
 
-def _band_keys(grams: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Hash of each band of min-hashes; ``seeds`` has one row per band."""
-    factors = (mix(seeds.ravel(), 3) | np.uint64(1))[:, None]
-    least = np.full(seeds.size, 2**64 - 1, dtype=np.uint64)
-    for lo in range(0, len(grams), 1 << 14):
-        part = grams[lo : lo + (1 << 14)]
-        np.minimum(least, ((part ^ seeds.ravel()[:, None]) * factors).min(axis=1), out=least)
-    rows = least.reshape(seeds.shape)
-    key = np.arange(len(seeds), dtype=np.uint64)
-    for i in range(seeds.shape[1]):
-        key = mix(key + rows[:, i], i)
-    return key
-
-
-def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``bands`` of every document."""
-    share = (percent / 100) ** BAND_ROWS
-    n_bands = math.ceil(math.log(MISS) / math.log(1 - share)) if share < 1 else 1
-    seeds = np.random.default_rng(11).integers(1, 2**63, (n_bands, BAND_ROWS), dtype=np.uint64)
+def signatures(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every document."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bands = [], [], [np.zeros(0, dtype=np.uint64)]
+            sizes, ids = [], []
             for grams in _sets(batch.column("text"), width):
                 sizes.append(len(grams))
                 ids.append(_set_id(grams) if len(grams) else None)
-                bands.append(_band_keys(grams, seeds) if len(grams) else np.zeros(n_bands, dtype=np.uint64))
-            keys = np.concatenate(bands).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "n_shingles": pa.array(sizes, pa.int64()),
-                "set_id": pa.array(ids, pa.int64()),
-                "bands": pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * n_bands, keys),
+                "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()),
             })
         release_memory()
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, bands array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long"
     return docs.select("doc_id", "text").mapInArrow(sign, schema)
 
 
+def _blocks_of(sets: list[np.ndarray], blocks: int) -> pa.RecordBatch:
+    """Deal the n-grams of some sets out to blocks.
+
+    An n-gram that several of the sets hold is counted for them here
+    (``known``) and sent once, without an owner, however frequent it is.
+    """
+    owners = np.repeat(np.array([_set_id(s) for s in sets], dtype=np.int64), [len(s) for s in sets])
+    grams = np.concatenate(sets)
+    order = np.argsort(grams, kind="stable")
+    grams, owners = grams[order], owners[order]
+    first = np.concatenate([[True], grams[1:] != grams[:-1]])
+    alone = first & np.concatenate([first[1:], [True]])
+    known, times = np.unique(owners[~alone], return_counts=True)
+    grams, owners = grams[first], np.where(alone, owners, 0)[first]
+    block = (grams % np.uint64(blocks)).astype(np.int64)
+    order = np.lexsort((owners, block))
+    grams, owners, block = (grams[order] >> np.uint64(32)).astype(np.uint32), owners[order], block[order]
+    rows = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+    out = {name: [] for name in ("grams", "owners", "runs", "known", "times")}
+    for lo, hi in zip(rows, np.append(rows[1:], len(grams))):
+        part = owners[lo:hi]
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        out["grams"].append(grams[lo:hi].tobytes())
+        out["owners"].append(part[starts].tobytes())
+        out["runs"].append(np.diff(np.append(starts, hi - lo)).astype(np.uint32).tobytes())
+        out["known"].append(known.tobytes() if lo == 0 else b"")
+        out["times"].append(times.astype(np.int64).tobytes() if lo == 0 else b"")
+    columns = {name: pa.array(values, pa.binary()) for name, values in out.items()}
+    return pa.RecordBatch.from_pydict({"block": pa.array(block[rows], pa.int64())} | columns)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
+
+
+def _shared_in_block(table: pa.Table) -> pa.Table:
+    """How many n-grams of a block each set has in common with any other row."""
+    grams = _joined(table.column("grams"), np.uint32)
+    owners = np.repeat(_joined(table.column("owners"), np.int64), _joined(table.column("runs"), np.uint32))
+    order = np.argsort(grams, kind="stable")
+    grams = grams[order]
+    same = grams[1:] == grams[:-1]
+    shared = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+    found, times = np.unique(owners[order][shared], return_counts=True)
+    return pa.table({
+        "set_id": np.concatenate([found, _joined(table.column("known"), np.int64)]),
+        "shared": np.concatenate([times.astype(np.int64), _joined(table.column("times"), np.int64)]),
+    })
+
+
+def _shared_ngrams(docs: DataFrame, width: int, total: int) -> DataFrame:
+    """``set_id`` and ``shared``, at least the number of its n-grams that other sets hold too.
+
+    Blocks hold half of each hash, so a rare collision counts an n-gram too
+    many, never one too few.  Copies of a set count as other sets.
+    """
+    blocks = max(LEAST_BLOCKS, -(-total // BLOCK_NGRAMS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for grams in _sets(batch.column("text"), width):
+                if len(grams):
+                    held.append(grams)
+                    size += len(grams)
+                if size >= CHUNK_NGRAMS:
+                    yield _blocks_of(held, blocks)
+                    held, size = [], 0
+        if held:
+            yield _blocks_of(held, blocks)
+        release_memory()
+
+    dealt = docs.select("text").mapInArrow(deal, "block long, grams binary, owners binary, runs binary, known binary, times binary")
+    counted = dealt.groupBy("block").applyInArrow(_shared_in_block, "set_id long, shared long")
+    return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+
+
 def link_sets(sets: list[np.ndarray], labels: np.ndarray, percent: int) -> np.ndarray:
     """Join sets whose intersection is at least ``percent`` of their union.
 
@@ -133,55 +190,80 @@ def _linked(tiles: DataFrame, percent: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
-        sets = [np.frombuffer(g.as_buffer(), dtype=np.uint64) for g in table.column("grams").combine_chunks()]
+        grams = table.column("grams").combine_chunks()
+        values, ends = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
+        sets = [values[lo:hi] for lo, hi in zip(ends[:-1], ends[1:])]
         group = link_sets(sets, table.column("label").to_numpy(), percent)
         return pa.table({"a": pa.array(ids), "b": pa.array(ids[group])})
 
     return tiles.groupBy("family", "tile").applyInArrow(link, "a long, b long")
 
 
-def _families(signed: DataFrame) -> DataFrame:
-    """``set_id``, ``family`` and a document with the set, for sets that share a band with another one."""
-    classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    keys = classes.select("set_id", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    edges = keys.join(hubs, "key").where("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
-    found = components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
-    return found.join(classes.select("set_id", "doc_id"), "set_id")
+def _families(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``family`` of sets that may link: they share one of their rarest n-grams.
 
+    Sets that link differ in fewer n-grams than ``open`` says, so among the
+    ``open`` rarest ones of each, in one order for all sets, is a common one.
+    N-grams that no other set has come first in that order.
+    """
+    grams = sets.select("set_id", "n", F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").agg(F.count("*").alias("times"), F.min("set_id").alias("hub")).where("times > 1")
+    ranked = grams.join(common, "gram").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("times", "gram", "hub"))).alias("common"))
+    open_ = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("common"))).cast("int")
+    rare = ranked.withColumn("open", open_).where("open > 0").select("set_id", F.explode(F.slice("common", 1, F.col("open"))).alias("gram"))
+    edges = rare.select(F.col("set_id").alias("a"), F.col("gram.hub").alias("b"))
+    return components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
 
-def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents linked by the Jaccard similarity of their ``width``-word n-grams.
 
-    Two documents link when the intersection of their sets is at least
-    ``percent`` of the union.  ``docs`` has ``doc_id`` and ``text``; the result
-    has one row per row of it: ``doc_id``, ``n_shingles``, ``set_id`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  Fewer words
-    than ``width`` make one n-gram; texts without words, and null ones, have
-    an empty set and link with nothing.
+def candidates(docs: DataFrame, width: int, percent: int, signed: DataFrame) -> DataFrame:
+    """Every set that may link with another one: ``set_id``, size ``n``, sorted ``grams`` and ``family``.
+
+    ``signed`` has the signatures of ``docs``.  Sets of different families never link.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    ship_package(spark)
-    signed = signatures(docs, width, percent).checkpoint()
-    families = _families(signed).checkpoint()
+    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
+    classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    open_ = (
+        classes.join(_shared_ngrams(docs, width, total), "set_id").where(f"100 * shared >= {percent} * n")
+        .select(F.col("doc_id").alias("_id"), "set_id")
+    )
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             grams = list(_sets(batch.column("text"), width))
+            ends = np.cumsum([0] + [len(g) for g in grams]).astype(np.int32)
+            values = np.concatenate([np.zeros(0, np.uint64), *grams]).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "family": batch.column("family"), "set_id": batch.column("set_id"),
+                "set_id": batch.column("set_id"),
                 "found": pa.array([_set_id(g) if len(g) else None for g in grams], pa.int64()),
                 "n": pa.array([len(g) for g in grams], pa.int64()),
-                "grams": pa.array([g.tobytes() for g in grams], pa.binary()),
+                "grams": pa.ListArray.from_arrays(ends, values),
             })
         release_memory()
 
-    texts = docs.select("doc_id", "text").join(families, "doc_id").select("family", "set_id", "text")
+    # A doc_id may stand on several texts; the one that has the set is kept.
+    texts = docs.select("doc_id", "text").join(open_, F.col("doc_id").eqNullSafe(F.col("_id"))).select("set_id", "text")
     sets = (
-        texts.mapInArrow(sets_of, "family long, set_id long, found long, n long, grams binary")
+        texts.mapInArrow(sets_of, "set_id long, found long, n long, grams array<long>")
         .where("found = set_id").drop("found").dropDuplicates(["set_id"]).checkpoint()
     )
+    return sets.join(_families(sets, percent), "set_id")
+
+
+def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents linked by the Jaccard similarity of their ``width``-word n-grams.
+
+    Two documents link when the intersection of their sets is at least
+    ``percent`` of the union.  ``docs`` has ``doc_id`` and ``text``; the result
+    has one row per row of it: ``doc_id``, ``n_shingles``, ``set_id`` and
+    ``component_id``, the smallest ``doc_id`` reachable by links.  Fewer words
+    than ``width`` make one n-gram; texts without words, and null ones, have
+    an empty set and link with nothing.
+    """
+    spark = docs.sparkSession
+    work_root(spark)
+    ship_package(spark)
+    signed = signatures(docs, width).checkpoint()
+    sets = candidates(docs, width, percent, signed).checkpoint()
     parts = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n") / TILE_NGRAMS)).cast("int").alias("parts")
     sizes = sets.groupBy("family").agg(parts)
     # Sets in order of a hash: the first ones of a cut family go to all of its tiles and tie them together.
