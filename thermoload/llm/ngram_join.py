@@ -29,6 +29,8 @@ BITMAP_WORDS = 32
 BLOCK_NGRAMS = 8_000_000
 LEAST_BLOCKS = 64
 CHUNK_NGRAMS = 2_000_000
+# The list of candidates goes to every task up to this size; beyond it, texts and list are shuffled.
+BROADCAST_BYTES = 16_000_000
 # A tile holds about this many sets and n-grams; each tile of a cut family also holds the family's first sets.
 TILE_SETS = 2_000
 TILE_NGRAMS = 4_000_000
@@ -224,8 +226,11 @@ def candidates(docs: DataFrame, width: int, percent: int, signed: DataFrame) ->
     classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
     open_ = (
         classes.join(_shared_ngrams(docs, width, total), "set_id").where(f"100 * shared >= {percent} * n")
-        .select(F.col("doc_id").alias("_id"), "set_id")
+        .select(F.col("doc_id").alias("_id"), "set_id").checkpoint()
     )
+    size = open_.agg(F.sum(F.coalesce(F.octet_length(F.col("_id").cast("string")), F.lit(0)) + 32)).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        open_ = F.broadcast(open_)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
