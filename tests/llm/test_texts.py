@@ -175,7 +175,24 @@ def test_found_identifiers_lead_to_further_ones_and_are_marked_everywhere(spark)
     assert found == [["55443322"], ["(99887701"], ["(415) 555 2671"], ["415-555-2671"], []]
 
 
-def test_mix_reaches_the_targets_of_each_source(spark):
+def _shared_targets(sizes, weights=(5, 2, 1), most=3):
+    """Targets by handing out the excess of full sources again until none is above its limit."""
+    names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    full = set()
+    while True:
+        left = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        open_ = sum(weight[s] for s in names if s not in full)
+        targets = {s: most * sizes[s] if s in full else left * weight[s] / open_ for s in names}
+        above = {s for s in names if s not in full and targets[s] > most * sizes[s]}
+        if not above:
+            return targets
+        full |= above
+
+
+@pytest.mark.parametrize("broadcast_bytes", [16_000_000, -1])
+def test_mix_reaches_the_targets_of_each_source(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", broadcast_bytes)
     rng = np.random.default_rng(3)
     names = [None, "a", "b", "c"]
     texts = ["w " * int(n) for n in rng.integers(0, 200, 800)]
@@ -185,7 +202,9 @@ def test_mix_reaches_the_targets_of_each_source(spark):
     total = sum(r["size"] for r in rows)
     targets = {r.source: r.target for r in rows}
     assert math.isclose(sum(targets.values()), total, rel_tol=1e-9)
+    expected = _shared_targets({r.source: r.source_size for r in rows})
     for source, target in targets.items():
+        assert math.isclose(target, expected[source], rel_tol=1e-9)
         own = [r for r in rows if r.source == source]
         assert target <= 3 * own[0].source_size * (1 + 1e-9)
         assert abs(sum(r.taken for r in own) - target) <= 0.01 * target + 1

@@ -24,6 +24,9 @@ MAX_COPIES = 3
 ROUNDINGS = 16
 # Documents of one source and size are ranked in this many parts, so that many equal copies do not meet in one task.
 RANK_PARTS = 256
+# The table of sources goes to every task up to this size; beyond it, each source's documents meet it in parts.
+BROADCAST_BYTES = 16_000_000
+SOURCE_PARTS = 64
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -107,6 +110,15 @@ def balance(cells: DataFrame, targets: DataFrame, most: int = MAX_COPIES, steps:
     return state.select("source_key", "a", "b", "mean_size", "full")
 
 
+def _with_source(docs: DataFrame, sources: DataFrame, small: bool) -> DataFrame:
+    """Join documents (``source_key``, ``row``) with a table of one row per source; a hot source fills no single task."""
+    if small:
+        return docs.join(F.broadcast(sources), "source_key")
+    part = F.pmod(F.xxhash64("row"), F.lit(SOURCE_PARTS)).cast("int")
+    repeated = sources.withColumn("source_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    return docs.withColumn("source_part", part).join(repeated, ["source_key", "source_part"]).drop("source_part")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
     """How many copies of each document the mix takes.
 
@@ -128,6 +140,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
         source_targets(sources.select("source", "source_size"), weights, max_copies).withColumnRenamed("source", "s"),
         F.col("source").eqNullSafe(F.col("s")),
     ).select("source_key", "source_size", "target").checkpoint()
+    small = (targets.agg(F.sum(F.octet_length("source_key") + 64)).first()[0] or 0) <= BROADCAST_BYTES
     tilt = balance(cells, targets, max_copies)
 
     # Copies follow the running sum of rates along each source's documents in order of size: where the
@@ -165,14 +178,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
     best = F.array_min(
         F.array(*[F.struct(F.abs(F.col(f"t{i}") - F.col("target")).alias("gap"), F.lit(u).alias("shift")) for i, u in enumerate(tries)])
     )
-    chosen = totals.join(targets, "source_key").select("source_key", "source_size", "target", best["shift"].alias("shift"))
-    rounded = placed.join(chosen, "source_key").withColumn("copies", copies(F.col("shift")))
+    chosen = totals.join(targets, "source_key").select("source_key", "source_size", "target", best["shift"].alias("shift")).checkpoint()
+    rounded = _with_source(placed, chosen, small).withColumn("copies", copies(F.col("shift")))
 
     # What still parts a source from its target is mended by one copy more or less of the document that fits best.
     steps = F.explode(F.array(F.lit(0), F.lit(1), F.lit(-1)))
     missing = F.col("target") - F.col("words")
+    words = rounded.groupBy("source_key").agg(F.sum(F.col("copies") * F.col("size")).alias("words"))
     mends = (
-        rounded.join(rounded.groupBy("source_key").agg(F.sum(F.col("copies") * F.col("size")).alias("words")), "source_key")
+        _with_source(rounded, words, small)
         .select("source_key", "row", "copies", "size", missing.alias("missing"), steps.alias("step"))
         .where((F.col("copies") + F.col("step")).between(0, max_copies))
         .groupBy("source_key")
@@ -181,7 +195,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies:
     )
     mended = F.col("copies") + F.when(F.col("row") == F.col("mended"), F.col("step")).otherwise(0)
     return (
-        rounded.join(mends, "source_key")
+        _with_source(rounded, mends, small)
         .withColumn("copies", mended)
         .select(
             "doc_id", "source", "size", "source_size", "target", "rate", "copies",
