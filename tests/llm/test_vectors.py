@@ -1,6 +1,7 @@
 """Vector operators against brute force."""
 
 import numpy as np
+import pytest
 
 from thermoload.llm import near_vectors, top_k
 
@@ -23,16 +24,50 @@ def test_links_of_near_vectors_equal_brute_force(spark):
     assert near_vectors.link_vectors(vectors.limit(0)).count() == 0
 
 
+def _expected_products(points, k, step=20):
+    expected = set()
+    for q in range(0, len(points), step):
+        scores = points @ points[q]
+        best = [i for i in np.lexsort((np.arange(len(points)), -scores)) if i != q][:k]
+        expected |= {(q, r + 1, int(i), int(scores[i])) for r, i in enumerate(best)}
+    return expected
+
+
 def test_top_products_equal_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     points = rng.integers(-3, 4, (400, 5))
     rows = [(i, [int(x) for x in p]) for i, p in enumerate(points)] + [(990, None), (991, [None, 1])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = top_k.top_products(vectors, top_k.F.col("vec_id") % 20 == 0, k=7).collect()
-    expected = set()
-    for q in range(0, 400, 20):
-        scores = points @ points[q]
-        best = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:7]
-        expected |= {(q, r + 1, int(i), int(scores[i])) for r, i in enumerate(best)}
-    assert {tuple(r) for r in got} == expected
+    assert {tuple(r) for r in got} == _expected_products(points, 7)
     assert top_k.top_products(vectors.limit(0), top_k.F.col("vec_id") % 20 == 0).count() == 0
+
+
+@pytest.fixture
+def clusters():
+    """Far clusters of different sizes, and one point that a third of the rows repeat."""
+    rng = np.random.default_rng(4)
+    centres = rng.integers(-2_000, 2_000, (12, 6))
+    points = centres[rng.integers(0, 12, 900) // rng.integers(1, 4, 900)] + rng.integers(-9, 10, (900, 6))
+    points[::3] = points[0]
+    return points
+
+
+def test_nested_levels_prune_and_lose_nothing(spark, clusters, monkeypatch):
+    monkeypatch.setattr(top_k, "LEAF_ROWS", 40)
+    monkeypatch.setattr(top_k, "TILE_ROWS", 64)
+    depth, followed = [], []
+    descend = top_k._descend
+
+    def watched(levels):
+        pairs = descend(levels)
+        depth.append(len(levels))
+        followed.append((pairs.count(), levels[-1].count() * levels[-1].where("n_queries > 0").count()))
+        return pairs
+
+    monkeypatch.setattr(top_k, "_descend", watched)
+    rows = [(i, [int(x) for x in p]) for i, p in enumerate(clusters)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = top_k.top_products(vectors, top_k.F.col("vec_id") % 20 == 0, k=5).collect()
+    assert {tuple(r) for r in got} == _expected_products(clusters, 5)
+    assert depth[0] > 1 and followed[0][0] < 0.7 * followed[0][1]
