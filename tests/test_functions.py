@@ -65,3 +65,12 @@ def test_relative_deviation_is_null_for_zero_or_missing_baseline(spark):
     got = [r[0] for r in df.select(relative_deviation("a", "b")).collect()]
     assert got[0] == 0.1 or abs(got[0] - 0.1) < 1e-12
     assert got[1:] == [None, None, None]
+
+
+def test_day_first_text_is_put_year_first_once(spark):
+    """Reading a date needs no formatter and no repeated splitting of the text."""
+    df = spark.createDataFrame([("1/2/68",), ("1.2.69",), ("1 2-1999",), ("01022011\n",), ("2011-02-01",)], "c string")
+    days = df.select(parse_day_first("c").alias("d"))
+    plan = days._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "split(" not in plan and "format_string" not in plan
+    assert [str(r.d) for r in days.collect()] == ["2068-02-01", "1969-02-01", "1999-02-01", "2011-02-01", "None"]
