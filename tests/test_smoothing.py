@@ -83,3 +83,12 @@ def test_later_rows_never_change_earlier_ones(spark, values, cut):
     head = _run(spark, rows[:cut]).sort_values("d").reset_index(drop=True)
     for c in ("pos", "m0", "m1", "m2"):
         np.testing.assert_allclose(full[c].to_numpy(dtype=float)[:cut], head[c].to_numpy(dtype=float), rtol=1e-12)
+
+
+def test_only_running_sums_are_kept_on_disk(spark):
+    df = spark.createDataFrame([(1, dt.date(2016, 1, 1), 2.0), (1, dt.date(2016, 1, 2), 4.0)], "k int, d date, x double")
+    spec = MeanSpec("m", F.col("x"), F.col("x").isNotNull(), 0.5)
+    means = series_means(df, ["k"], ["d"], month_chunk("d"), [spec])
+    kept = means._jdf.queryExecution().analyzed().toString()
+    assert "LogicalRDD" in kept and "__wx0" not in kept
+    assert [round(r.m, 9) for r in means.orderBy("d").collect()] == [2.0, round(5 / 1.5, 9)]

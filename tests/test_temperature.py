@@ -80,3 +80,17 @@ def test_forecast_learns_from_earlier_years_only(spark):
     changed = points.withColumn("actual_mw", F.when(F.year("obs_date") > 2017, 1.0).otherwise(F.col("actual_mw")))
     again = {(r.state, r.obs_date): r.forecast_mw for r in forecast.forecast_states(changed).collect()}
     assert again == {(r.state, r.obs_date): r.forecast_mw for r in rows}
+
+
+def test_choices_of_baseline_share_one_pass(spark):
+    """The working days are kept once for all choices, and every day is compared with its usual deviation."""
+    days = [(1, "A", _day(n).isoformat(), _day(n), 20.5 + n, 100.0 + n) for n in range(4)]
+    working = spark.createDataFrame(days, "station long, state string, date_text string, obs_date date, t_mean double, load_gwh double")
+    state_load = spark.createDataFrame([("A", _day(n), 10.0 + n) for n in range(4)], "state string, obs_date date, state_mw double")
+    found = sensitivity.deviations_by_choice(working, state_load)
+    assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+    rows = found.collect()
+    assert len(rows) == 4 * 9
+    assert all(r.deviation == r.usual for r in rows if (r.decay, r.mild_low) == (0.995, 20.0))
+    # Only the days of 21.5, 22.5 and 23.5 degrees count between 21 and 24, so the first day has no baseline there.
+    assert [r.deviation for r in rows if r.obs_date == _day(0) and r.mild_low == 21.0] == [None] * 3

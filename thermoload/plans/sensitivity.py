@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoload.functions.arithmetic import nan_to_null, relative_deviation
@@ -14,53 +13,52 @@ from thermoload.operators.prepare import attach_state_load
 from thermoload.operators.smoothing import MeanSpec, month_chunk, series_means
 from thermoload.plans.model import LOAD_DECAY, MILD_BAND, SERIES_KEYS, SERIES_ORDER, effect_cte, working_days
 from thermoload.plans.quality import state_daily_load
-from thermoload.storage import dataset_path, work_root
+from thermoload.storage import dataset_path
 
 DECAYS = (0.99, 0.995, 0.998)
 BANDS = ((19.0, 26.0), (20.0, 25.0), (21.0, 24.0))
 
 
 def deviations_by_choice(
-    working: DataFrame, state_load: DataFrame, decays: Sequence[float] = DECAYS, bands: Sequence[tuple[float, float]] = BANDS
+    working: DataFrame, state_load: DataFrame, decays: Sequence[float] = DECAYS, bands: Sequence[tuple[float, float]] = BANDS,
+    usual: tuple[float, tuple[float, float]] = (LOAD_DECAY, MILD_BAND),
 ) -> DataFrame:
     """Both load deviations of every working day under every pair of decay and mild band.
 
-    ``row`` names the working day's row, so that choices can be compared.  The
-    bands are series of their own in one pass per decay.
+    ``usual`` is the pair that the others are compared with; its deviations stand
+    beside each row's own.  All pairs are means over the same series, so one pass
+    finds them and the working days are kept once, not once per pair.
     """
-    work_root(working.sparkSession)
     joined = attach_state_load(working, state_load.where(F.col("obs_date").isNotNull()))
     rows = joined.select(*SERIES_KEYS, *SERIES_ORDER, "t_mean", "load_gwh", "state_mw")
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    choices = F.array(*[F.struct(F.lit(float(a)).alias("mild_low"), F.lit(float(b)).alias("mild_high")) for a, b in bands])
-    banded = rows.select("*", F.inline(choices))
     load, state_mw = nan_to_null(F.col("load_gwh")), nan_to_null(F.col("state_mw"))
-    mild = (F.col("t_mean") > F.col("mild_low")) & (F.col("t_mean") < F.col("mild_high"))
-    counts = mild & (load != 0)
-
-    def one(decay: float) -> DataFrame:
-        specs = [
-            MeanSpec("baseline", F.col("load_gwh"), counts, decay),
-            MeanSpec("state_baseline", F.col("state_mw"), counts & state_mw.isNotNull(), decay),
+    choices = [(decay, band) for decay in decays for band in bands]
+    specs = []
+    for i, (decay, (low, high)) in enumerate(choices):
+        counts = (F.col("t_mean") > low) & (F.col("t_mean") < high) & (load != 0)
+        specs += [
+            MeanSpec(f"baseline_{i}", F.col("load_gwh"), counts, decay),
+            MeanSpec(f"state_baseline_{i}", F.col("state_mw"), counts & state_mw.isNotNull(), decay),
         ]
-        keys = [*SERIES_KEYS, "mild_low", "mild_high"]
-        means = series_means(banded, keys, SERIES_ORDER, month_chunk("obs_date"), specs, position=None)
-        return means.select(
-            "row", "station", F.year("obs_date").alias("year"), F.lit(float(decay)).alias("decay"), "mild_low", "mild_high",
-            relative_deviation("load_gwh", "baseline").alias("deviation"),
-            relative_deviation("state_mw", "state_baseline").alias("state_deviation"),
-        )
+    means = series_means(rows, SERIES_KEYS, SERIES_ORDER, month_chunk("obs_date"), specs, position=None)
 
-    return reduce(DataFrame.unionByName, map(one, decays))
+    def deviations(i: int, load: str, state: str) -> list[Column]:
+        return [relative_deviation("load_gwh", f"baseline_{i}").alias(load), relative_deviation("state_mw", f"state_baseline_{i}").alias(state)]
 
+    each = [
+        F.struct(
+            F.lit(float(decay)).alias("decay"), F.lit(float(low)).alias("mild_low"), F.lit(float(high)).alias("mild_high"),
+            *deviations(i, "deviation", "state_deviation"),
+        )
+        for i, (decay, (low, high)) in enumerate(choices)
+    ]
+    compared = deviations(choices.index(usual), "usual", "state_usual")
+    return means.select("station", "obs_date", *compared, F.inline(F.array(*each)))
 
-def compare_choices(deviations: DataFrame, decay: float = LOAD_DECAY, band: tuple[float, float] = MILD_BAND) -> DataFrame:
-    """Per station, year and choice: mean deviations and how far they lie from those of the given choice."""
-    usual = (F.col("decay") == decay) & (F.col("mild_low") == band[0]) & (F.col("mild_high") == band[1])
-    reference = deviations.where(usual).select(
-        "row", F.col("deviation").alias("usual"), F.col("state_deviation").alias("state_usual")
-    )
-    return deviations.join(reference, "row").groupBy("station", "year", "decay", "mild_low", "mild_high").agg(
+
+def compare_choices(deviations: DataFrame) -> DataFrame:
+    """Per station, year and choice: mean deviations and how far they lie from those of the usual choice."""
+    return deviations.groupBy("station", F.year("obs_date").alias("year"), "decay", "mild_low", "mild_high").agg(
         F.count("*").alias("rows"),
         F.avg("deviation").alias("mean_deviation"), F.avg("state_deviation").alias("mean_state_deviation"),
         F.avg(F.abs(F.col("deviation") - F.col("usual"))).alias("deviation_shift"),
