@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from thermoload.plans import inputs as I
 from thermoload.plans.files import SHEET_COLUMNS, SheetFiles, SourceFiles, analyse_files
+from thermoload.sources.reports import parse_files
 from thermoload.sources.workbook import read_workbook_sheet
 from xlsx import write_book
 
@@ -19,6 +20,21 @@ def test_date_cells_and_text_share_a_column(spark, tmp_path):
     assert [r.n for r in rows if r.obs_date is None] == [4.0]
 
 
+def test_lines_do_not_carry_their_whole_file(spark):
+    # A long file made up for the test; with its text in every row it would need gigabytes.
+    lines = "".join(f"{i};01/01/2000;0000;\n" for i in range(20_000))
+    texts = [("a", f"Estacao;Data;Hora;\n{lines}"), ("b", lines), ("c", "Estacao;Data;"), ("d", None)]
+    files = spark.createDataFrame([("main", *t) for t in texts], "feed string, file_name string, text string").checkpoint()
+    rows = parse_files(files, ["data", "hora"])
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Generate":
+        plan = plan.children().apply(0)
+    carried = [plan.output().apply(i).name() for i in range(plan.output().size())]
+    assert carried == ["feed", "file_name", "names", "headed", "line"]
+    assert rows.where("station is not null").groupBy("file_name", "data").count().collect() == [("a", "01/01/2000", 20_000)]
+    assert sorted(r.file_name for r in rows.where("station is null").collect()) == ["b", "d"]
+
+
 def test_files_become_the_effect_table(spark, tmp_path):
     # Reports, loads and holidays made up for the test: one working week, with holidays on Wednesday and Thursday.
     lines = [f"1001;{day:02}/01/2016;0000;30;10;22.5;80;1;" for day in range(4, 9)]
