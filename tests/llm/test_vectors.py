@@ -1,5 +1,7 @@
 """Vector operators against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -71,3 +73,23 @@ def test_nested_levels_prune_and_lose_nothing(spark, clusters, monkeypatch):
     got = top_k.top_products(vectors, top_k.F.col("vec_id") % 20 == 0, k=5).collect()
     assert {tuple(r) for r in got} == _expected_products(clusters, 5)
     assert depth[0] > 1 and followed[0][0] < 0.7 * followed[0][1]
+
+
+def test_size_estimates_do_not_multiply_from_level_to_level(spark, clusters, monkeypatch, capsys):
+    monkeypatch.setattr(top_k, "LEAF_ROWS", 8)
+    monkeypatch.setattr(top_k, "CHILD_BITS", 1)
+    monkeypatch.setattr(top_k, "MAX_LEVELS", 5)
+    descend = top_k._descend
+
+    def watched(levels):
+        assert len(levels) == 6
+        levels[-1].explain("cost")
+        return descend(levels)
+
+    monkeypatch.setattr(top_k, "_descend", watched)
+    rows = [(i, [int(x) for x in p]) for i, p in enumerate(clusters)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = top_k.top_products(vectors, top_k.F.col("vec_id") % 20 == 0, k=5).collect()
+    assert {tuple(r) for r in got} == _expected_products(clusters, 5)
+    sizes = re.findall(r"sizeInBytes=([0-9.E+]+) (\w+)", capsys.readouterr().out)
+    assert sizes and all(unit in ("B", "KiB", "MiB") and "E" not in size for size, unit in sizes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermoload.storage import work_root
+from thermoload.storage import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -15,15 +15,14 @@ def components(edges: DataFrame) -> DataFrame:
     smaller neighbours, until every node points to its root.
     The graph is written out after each step, so lost executors cost one step.
     """
-    work_root(edges.sparkSession)
-    links = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
+    links = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
     while not _is_forest_of_stars(links):
         both = links.union(links.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        links = small.union(lowest).distinct().checkpoint()
+        links = stored(small.union(lowest).distinct())
     return links.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
         links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from thermoload.llm.vectors import is_finite, matrix
 from thermoload.session import ship_package
-from thermoload.storage import read_table, work_root
+from thermoload.storage import read_table, stored, work_root
 
 # Vectors that give every query its first k scores.
 KNOWN = 2_048
@@ -78,7 +78,7 @@ def _nodes(rows: DataFrame, centres: DataFrame) -> DataFrame:
         F.max(F.when(asked, F.col("gap"))).alias("query_radius"), F.min("worst").alias("worst"),
     )
     open_ = (F.col("n") > 2 * LEAF_ROWS) & (F.col("radius") > 0) & (F.col("n") < F.col("above"))
-    return found.join(centres, "node").withColumn("open", open_).drop("above").checkpoint()
+    return stored(found.join(centres, "node").withColumn("open", open_).drop("above"))
 
 
 def _split(rows: DataFrame, nodes: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
@@ -102,9 +102,9 @@ def _split(rows: DataFrame, nodes: DataFrame, width: int) -> tuple[DataFrame, Da
         rows.join(opened.select("node"), "node", "left_semi").select("node", "vec_id", "vector", spread.alias("order"))
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE).select("node", "vector")
     )
-    children = (
+    children = stored(
         sample.groupBy("node").cogroup(opened.select(F.col("node").alias("parent"), "centre", "n").groupBy("parent"))
-        .applyInArrow(pick, "parent long, child long, centre array<double>, above long").checkpoint()
+        .applyInArrow(pick, "parent long, child long, centre array<double>, above long")
     )
 
     def place(members: pa.Table, below: pa.Table) -> pa.Table:
@@ -126,7 +126,7 @@ def _split(rows: DataFrame, nodes: DataFrame, width: int) -> tuple[DataFrame, Da
     centres = children.select(F.col("child").alias("node"), "centre", "above").union(
         nodes.where("not open").select(first_child, "centre", F.lit(0).cast("long"))
     )
-    rows = moved.union(stayed).checkpoint()
+    rows = stored(moved.union(stayed))
     return rows, _nodes(rows, centres)
 
 
@@ -155,7 +155,7 @@ def _descend(levels: list[DataFrame]) -> DataFrame:
             pairs.drop("most").join(asking, "q").join(data, "d").withColumn("most", product + around + slack)
             .where("most >= worst").select(F.col("q_child").alias("q"), F.col("d_child").alias("d"), "most")
         )
-    return pairs.checkpoint()
+    return stored(pairs)
 
 
 def _search(rows: DataFrame, leaves: DataFrame, pairs: DataFrame, width: int, k: int) -> DataFrame:
@@ -214,7 +214,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     ship_package(spark)
     whole = F.col("vec_id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False))
     asks = F.coalesce(is_query, F.lit(False))
-    rows = vectors.where(whole).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("query", asks).checkpoint()
+    rows = stored(vectors.where(whole).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("query", asks))
     n_queries, width = rows.agg(F.count(F.when(F.col("query"), 1)), F.max(F.size("vector"))).first()
     if not n_queries:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
@@ -238,7 +238,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
                 "gap": pa.array(np.linalg.norm(points - root, axis=1)),
             })
 
-    rows = rows.mapInArrow(start, ROW).checkpoint()
+    rows = stored(rows.mapInArrow(start, ROW))
     top = spark.createDataFrame([(1, root.tolist(), 2**62)], "node long, centre array<double>, above long")
     levels = [_nodes(rows, top)]
     while len(levels) <= MAX_LEVELS and levels[-1].where("open").head(1):
@@ -249,14 +249,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     if len(levels) == 1:
         return _ranked(_search(rows, leaves, pairs, width, k), k)
 
-    first = pairs.groupBy("q").agg(F.max(F.struct("most", "d")).alias("best")).select("q", "best.d").checkpoint()
-    found = _ranked(_search(rows, leaves, first, width, k), k).checkpoint()
+    first = stored(pairs.groupBy("q").agg(F.max(F.struct("most", "d")).alias("best")).select("q", "best.d"))
+    found = stored(_ranked(_search(rows, leaves, first, width, k), k))
     sure = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     worst = (
         rows.where("query").select("vec_id", F.col("node").alias("q"), "worst").join(sure, "vec_id", "left")
         .groupBy("q").agg(F.min(F.greatest("worst", F.col("score").cast("double"))).alias("worst"))
     )
-    rest = pairs.join(first, ["q", "d"], "left_anti").join(worst, "q").where("most >= worst").select("q", "d").checkpoint()
+    rest = stored(pairs.join(first, ["q", "d"], "left_anti").join(worst, "q").where("most >= worst").select("q", "d"))
     others = _search(rows, leaves, rest, width, k)
     return _ranked(found.select("query_id", "vec_id", "score").union(others), k)
 
