@@ -121,6 +121,20 @@ def test_links_exactly_at_the_threshold_are_kept_and_templates_are_not_compared(
     assert pages.count() == 0
 
 
+def test_linked_sets_have_an_equal_part_and_few_marks():
+    rng = np.random.default_rng(6)
+    for percent in (80, 90):
+        for n in [*range(9, 60), 200, 1000]:
+            both = rng.integers(0, 2**63, n, dtype=np.uint64)
+            # As many own n-grams as the threshold allows, all on one side or on both.
+            own = n * (100 - percent) // percent
+            cut = int(rng.integers(0, own + 1))
+            extra = rng.integers(0, 2**63, own, dtype=np.uint64)
+            a, b = (ngram_join.part_marks(np.concatenate([both, x]), percent) for x in (extra[:cut], extra[cut:]))
+            assert own == 0 or len(np.intersect1d(a, b))
+            assert n < 200 or len(a) < (0.7 if percent == 80 else 0.35) * n
+
+
 def test_repeated_passages_are_found_and_unique_text_is_not(spark):
     rng = np.random.default_rng(2)
     shared = _sentence(rng, 80)

@@ -1,9 +1,9 @@
 """Join documents whose sets of word n-grams are nearly equal, and group what is linked.
 
-Equal sets are one class.  Candidates are found without loss: a set that links
-with another has most of its n-grams in common with it, so sets with too few
-n-grams that occur elsewhere drop out at once.  Of the rest, two sets that
-link share one of their rarest n-grams; sets that do so form families.
+Equal sets are one class.  Candidates are found without loss: the n-grams of a
+set are dealt out to more parts than two sets that link can differ in, so such
+sets have an equal part.  Sets with an equal part form families.  Of these,
+sets with too few n-grams that other candidates hold too drop out.
 Within a family sets are put in order of size, a set is compared only with the
 band of sizes that can reach the threshold, bit counts of hashed bitmaps bound
 the overlap from above, and what is left is settled by intersecting the sorted
@@ -16,13 +16,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermoload.llm.components import components
 from thermoload.llm.words import mix, pieces, release_memory, shingles
 from thermoload.session import ship_package
-from thermoload.storage import read_table, work_root
+from thermoload.storage import read_table, stored, work_root
 
 BITMAP_WORDS = 32
 # N-grams are looked up in blocks of about this many; tasks gather as many before they send them.
@@ -35,6 +35,10 @@ BROADCAST_BYTES = 16_000_000
 TILE_SETS = 2_000
 TILE_NGRAMS = 4_000_000
 SHARED_SETS = 40
+# Sets up to each of these sizes, a quarter apart, are dealt out to the same number of parts.
+SIZES = [1]
+while SIZES[-1] < 2**40:
+    SIZES.append(max(SIZES[-1] + 1, SIZES[-1] * 5 // 4))
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -98,6 +102,11 @@ def _blocks_of(sets: list[np.ndarray], blocks: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"block": pa.array(block[rows], pa.int64())} | columns)
 
 
+def _gram_arrays(column: pa.Array) -> list[np.ndarray]:
+    values, ends = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
+    return [values[lo:hi] for lo, hi in zip(ends[:-1], ends[1:])]
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
@@ -117,21 +126,20 @@ def _shared_in_block(table: pa.Table) -> pa.Table:
     })
 
 
-def _shared_ngrams(docs: DataFrame, width: int, total: int) -> DataFrame:
-    """``set_id`` and ``shared``, at least the number of its n-grams that other sets hold too.
+def _shared_ngrams(sets: DataFrame, total: int) -> DataFrame:
+    """``set_id`` and ``shared``, at least the number of its n-grams that other ``sets`` hold too.
 
     Blocks hold half of each hash, so a rare collision counts an n-gram too
-    many, never one too few.  Copies of a set count as other sets.
+    many, never one too few.
     """
     blocks = max(LEAST_BLOCKS, -(-total // BLOCK_NGRAMS))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for grams in _sets(batch.column("text"), width):
-                if len(grams):
-                    held.append(grams)
-                    size += len(grams)
+            for grams in _gram_arrays(batch.column("grams")):
+                held.append(grams)
+                size += len(grams)
                 if size >= CHUNK_NGRAMS:
                     yield _blocks_of(held, blocks)
                     held, size = [], 0
@@ -139,7 +147,7 @@ def _shared_ngrams(docs: DataFrame, width: int, total: int) -> DataFrame:
             yield _blocks_of(held, blocks)
         release_memory()
 
-    dealt = docs.select("text").mapInArrow(deal, "block long, grams binary, owners binary, runs binary, known binary, times binary")
+    dealt = sets.select("grams").mapInArrow(deal, "block long, grams binary, owners binary, runs binary, known binary, times binary")
     counted = dealt.groupBy("block").applyInArrow(_shared_in_block, "set_id long, shared long")
     return counted.groupBy("set_id").agg(F.sum("shared").alias("shared"))
 
@@ -192,28 +200,57 @@ def _linked(tiles: DataFrame, percent: int) -> DataFrame:
 
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("set_id").to_numpy()
-        grams = table.column("grams").combine_chunks()
-        values, ends = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
-        sets = [values[lo:hi] for lo, hi in zip(ends[:-1], ends[1:])]
+        sets = _gram_arrays(table.column("grams").combine_chunks())
         group = link_sets(sets, table.column("label").to_numpy(), percent)
         return pa.table({"a": pa.array(ids), "b": pa.array(ids[group])})
 
     return tiles.groupBy("family", "tile").applyInArrow(link, "a long, b long")
 
 
-def _families(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``family`` of sets that may link: they share one of their rarest n-grams.
+def part_marks(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Marks of the parts of a set; sets that link have one in common.
 
-    Sets that link differ in fewer n-grams than ``open`` says, so among the
-    ``open`` rarest ones of each, in one order for all sets, is a common one.
-    N-grams that no other set has come first in that order.
+    The larger set of a pair decides how many n-grams the two can differ in
+    and so the number of parts.  A set therefore has marks for its own size
+    and for those of larger partners.  Empty parts say little: there are some
+    parts to spare, and only a set with more empty ones marks them too.
     """
-    grams = sets.select("set_id", "n", F.explode("grams").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("times"), F.min("set_id").alias("hub")).where("times > 1")
-    ranked = grams.join(common, "gram").groupBy("set_id", "n").agg(F.sort_array(F.collect_list(F.struct("times", "gram", "hub"))).alias("common"))
-    open_ = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("common"))).cast("int")
-    rare = ranked.withColumn("open", open_).where("open > 0").select("set_id", F.explode(F.slice("common", 1, F.col("open"))).alias("gram"))
-    edges = rare.select(F.col("set_id").alias("a"), F.col("gram.hub").alias("b"))
+    place, value = mix(grams, 11), mix(grams, 12)
+    first, last = np.searchsorted(SIZES, [len(grams), len(grams) * 100 // percent])
+    marks = [np.zeros(0, dtype=np.uint64)]
+    for size in SIZES[first : last + 1]:
+        apart = 2 * size * (100 - percent) // (100 + percent)
+        if not apart:
+            continue
+        spare = 1 + (apart + 1) // 8
+        parts = apart + 1 + spare
+        part = (place % np.uint64(parts)).astype(np.int64)
+        total = mix(np.arange(parts, dtype=np.uint64) + np.uint64(size << 20), 13)
+        np.add.at(total, part, value)
+        held = np.bincount(part, minlength=parts) > 0
+        marks.append(mix(total[held] if parts - held.sum() <= spare else total, 14))
+    return np.concatenate(marks)
+
+
+def _families(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id`` and ``family`` of sets that may link: they have an equal part."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in batches:
+            ids, marks = [], [np.zeros(0, dtype=np.uint64)]
+            for grams in _sets(batch.column("text"), width):
+                set_id = _set_id(grams) if len(grams) else None
+                if set_id is not None and set_id not in seen:
+                    seen.add(set_id)
+                    ids.append(set_id)
+                    marks.append(part_marks(grams, percent))
+            owners = np.repeat(np.array(ids, dtype=np.int64), [len(m) for m in marks[1:]])
+            yield pa.RecordBatch.from_pydict({"mark": np.concatenate(marks).view(np.int64), "set_id": owners})
+        release_memory()
+
+    marked = docs.select("text").mapInArrow(mark, "mark long, set_id long")
+    edges = marked.select(F.col("set_id").alias("a"), F.min("set_id").over(Window.partitionBy("mark")).alias("b"))
     return components(edges).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
 
 
@@ -222,12 +259,9 @@ def candidates(docs: DataFrame, width: int, percent: int, signed: DataFrame) ->
 
     ``signed`` has the signatures of ``docs``.  Sets of different families never link.
     """
-    total = signed.agg(F.sum("n_shingles")).first()[0] or 0
-    classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    open_ = (
-        classes.join(_shared_ngrams(docs, width, total), "set_id").where(f"100 * shared >= {percent} * n")
-        .select(F.col("doc_id").alias("_id"), "set_id").checkpoint()
-    )
+    families = _families(docs, width, percent)
+    classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("_id"))
+    open_ = stored(classes.join(families.select("set_id"), "set_id"))
     size = open_.agg(F.sum(F.coalesce(F.octet_length(F.col("_id").cast("string")), F.lit(0)) + 32)).first()[0] or 0
     if size <= BROADCAST_BYTES:
         open_ = F.broadcast(open_)
@@ -247,11 +281,13 @@ def candidates(docs: DataFrame, width: int, percent: int, signed: DataFrame) ->
 
     # A doc_id may stand on several texts; the one that has the set is kept.
     texts = docs.select("doc_id", "text").join(open_, F.col("doc_id").eqNullSafe(F.col("_id"))).select("set_id", "text")
-    sets = (
+    sets = stored(
         texts.mapInArrow(sets_of, "set_id long, found long, n long, grams array<long>")
-        .where("found = set_id").drop("found").dropDuplicates(["set_id"]).checkpoint()
+        .where("found = set_id").drop("found").dropDuplicates(["set_id"])
     )
-    return sets.join(_families(sets, percent), "set_id")
+    shared = _shared_ngrams(sets, sets.agg(F.sum("n")).first()[0] or 0)
+    kept = sets.join(shared, "set_id").where(f"100 * shared >= {percent} * n").drop("shared")
+    return kept.join(families, "set_id")
 
 
 def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -268,7 +304,7 @@ def join_ngrams(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     work_root(spark)
     ship_package(spark)
     signed = signatures(docs, width).checkpoint()
-    sets = candidates(docs, width, percent, signed).checkpoint()
+    sets = stored(candidates(docs, width, percent, signed))
     parts = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n") / TILE_NGRAMS)).cast("int").alias("parts")
     sizes = sets.groupBy("family").agg(parts)
     # Sets in order of a hash: the first ones of a cut family go to all of its tiles and tie them together.
